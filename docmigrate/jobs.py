@@ -85,3 +85,60 @@ def status_history_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     attached = SE.attach_status_history(histories, SE.parent_frames(claim, application))
     unmatched = SE.unmatched_status_histories(histories, claim, application)
     return SE.status_history_coverage(attached, histories, unmatched)
+
+
+# --- exports --------------------------------------------------------------------
+
+from docmigrate.plans import exports as EX  # noqa: E402
+
+
+def _t(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, source_dir, n) for n in names]
+
+
+def claim_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims as documents with status, cleaned payload, herd and update history."""
+    return EX.claim_documents(*_t(spark, source_dir, "claim", "status_code", "herd", "claim_update_history"))
+
+
+def new_application_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New-world applications with embedded histories, redaction request and flags."""
+    return EX.new_application_documents(*_t(
+        spark, source_dir, "application", "status_code", "application_update_history",
+        "contact_history", "application_redact", "flag",
+    ))
+
+
+def old_application_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Old-world applications with the fourteen-key payload and merged update history."""
+    return EX.old_application_documents(*_t(
+        spark, source_dir, "application", "status_code", "application_update_history",
+        "claim_update_history", "contact_history", "application_redact", "flag",
+    ))
+
+
+def herd_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every herd version as a document."""
+    return EX.herd_documents(read_table(spark, source_dir, "herd"))
+
+
+def payment_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment requests with null-stripped payloads."""
+    return EX.payment_documents(read_table(spark, source_dir, "payment"))
+
+
+def comms_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The message log with renamed address key and replaced attachment bodies."""
+    return EX.comms_documents(read_table(spark, source_dir, "message_log"))
+
+
+def comms_payload_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which message-log rows the comms export edits."""
+    return EX.comms_payload_edits(read_table(spark, source_dir, "message_log"))
+
+
+def exported_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flags embedded in both application exports, flattened."""
+    new_docs = new_application_documents(spark, source_dir)
+    old_docs = old_application_documents(spark, source_dir)
+    return EX.exported_flags(new_docs, old_docs, read_table(spark, source_dir, "flag"))
