@@ -142,3 +142,144 @@ def exported_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     new_docs = new_application_documents(spark, source_dir)
     old_docs = old_application_documents(spark, source_dir)
     return EX.exported_flags(new_docs, old_docs, read_table(spark, source_dir, "flag"))
+
+
+# --- checks ---------------------------------------------------------------------
+
+from docmigrate.plans import checks as CK  # noqa: E402
+from docmigrate.plans import reports as RP  # noqa: E402
+
+
+def status_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status names in document form."""
+    return CK.status_labels(read_table(spark, source_dir, "status_code"))
+
+
+def herd_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims naming a herd version that does not exist."""
+    return CK.herd_lookup_misses(*_t(spark, source_dir, "claim", "herd"))
+
+
+def orphan_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims whose application is missing."""
+    return CK.orphan_claims(*_t(spark, source_dir, "claim", "application"))
+
+
+def orphan_update_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Update-history rows that no exported document carries."""
+    return CK.orphan_update_history(*_t(
+        spark, source_dir, "application_update_history", "claim_update_history", "claim", "application"
+    ))
+
+
+def dropped_redaction_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Redaction requests left out because only the first one is embedded."""
+    return CK.dropped_redaction_requests(read_table(spark, source_dir, "application_redact"))
+
+
+def invalid_update_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows updated before they were created."""
+    return CK.invalid_update_dates(*_t(spark, source_dir, "application", "claim", "payment", "message_log"))
+
+
+def unattached_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flags whose application is in neither application export."""
+    return CK.unattached_flags(*_t(spark, source_dir, "flag", "application"))
+
+
+def invalid_claim_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims whose payload amount is not a JSON number."""
+    return CK.invalid_claim_amounts(read_table(spark, source_dir, "claim"))
+
+
+def duplicate_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References repeated among applications or claims."""
+    return CK.duplicate_references(*_t(spark, source_dir, "application", "claim"))
+
+
+def orphan_herds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Herd versions whose application is missing."""
+    return CK.orphan_herds(*_t(spark, source_dir, "herd", "application"))
+
+
+def herd_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing herd fields and orphan count."""
+    return CK.herd_quality(*_t(spark, source_dir, "herd", "application"))
+
+
+def claims_per_application(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims per application reference named by the claims."""
+    return CK.claims_per_application(read_table(spark, source_dir, "claim"))
+
+
+def application_claim_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims per new-world application, zeros included."""
+    return CK.application_claim_counts(*_t(spark, source_dir, "application", "claim"))
+
+
+def herds_per_application(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Herd versions per application reference."""
+    return CK.herds_per_application(read_table(spark, source_dir, "herd"))
+
+
+def herds_per_species(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Herd versions per species."""
+    return CK.herds_per_species(read_table(spark, source_dir, "herd"))
+
+
+def claims_per_herd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims per herd id and version named in the payloads."""
+    return CK.claims_per_herd(read_table(spark, source_dir, "claim"))
+
+
+# --- reports --------------------------------------------------------------------
+
+
+def application_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-type application profile."""
+    return RP.application_metrics(read_table(spark, source_dir, "application"))
+
+
+def claim_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row claim profile."""
+    return RP.claim_metrics(read_table(spark, source_dir, "claim"))
+
+
+def application_key_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payload keys and value types per application type."""
+    return RP.application_key_census(read_table(spark, source_dir, "application"))
+
+
+def claim_key_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payload keys and value types per claim type."""
+    return RP.claim_key_census(read_table(spark, source_dir, "claim"))
+
+
+def application_key_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payload key of applications: non-null rows and value types."""
+    return RP.application_key_types(read_table(spark, source_dir, "application"))
+
+
+def application_missing_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications lacking required payload fields, per type."""
+    return RP.application_missing_fields(read_table(spark, source_dir, "application"))
+
+
+def claim_missing_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims lacking required payload fields, per claim type."""
+    return RP.claim_missing_fields(read_table(spark, source_dir, "claim"))
+
+
+def flag_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row flag profile with a checksum of all notes."""
+    return RP.flag_metrics(read_table(spark, source_dir, "flag"))
+
+
+def payment_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row payment profile."""
+    return RP.payment_metrics(read_table(spark, source_dir, "payment"))
+
+
+def comms_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row message-log profile."""
+    return RP.comms_metrics(read_table(spark, source_dir, "message_log"))
