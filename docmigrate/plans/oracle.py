@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent / "sql"
+_HERE = Path(__file__).parent
 
 
 def all_sql() -> dict[str, str]:
