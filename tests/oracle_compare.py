@@ -40,7 +40,7 @@ def _norm(value, json_col: bool):
         f = float(value)
         if math.isnan(f):
             return ("nan",)
-        return ("num", round(f, 3) if abs(f) < 1e9 else round(f / 1000.0, 2))
+        return ("num", f)
     if isinstance(value, bool):
         return ("bool", value)
     if isinstance(value, int):
@@ -60,14 +60,29 @@ def normalise(rows, columns, json_columns=()) -> Counter:
     return out
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        if len(a) == 2 and a[0] == "num" and b[0] == "num":
+            return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-6)
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_matches(df, sql: str, source_dir: str, json_columns=()):
     cols, expected = duck_rows(sql, source_dir)
     assert df.columns == cols, f"columns differ: {df.columns} != {cols}"
     got = normalise(df.collect(), cols, json_columns)
     want = normalise(expected, cols, json_columns)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected; "
-        f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}"
+    missing = list((want - got).elements())
+    extra = list((got - want).elements())
+    unmatched = []
+    for row in missing:
+        hit = next((i for i, cand in enumerate(extra) if _close(row, cand)), None)
+        if hit is None:
+            unmatched.append(row)
+        else:
+            extra.pop(hit)
+    assert not unmatched and not extra, (
+        f"{len(unmatched)} expected rows missing, {len(extra)} unexpected; "
+        f"e.g. missing {unmatched[:2]} extra {extra[:2]}"
     )
