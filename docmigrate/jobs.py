@@ -283,3 +283,48 @@ def payment_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 def comms_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row message-log profile."""
     return RP.comms_metrics(read_table(spark, source_dir, "message_log"))
+
+
+# --- loads, round trips and reconciliation ------------------------------------------
+
+from docmigrate.plans import migration as MG  # noqa: E402
+from docmigrate.plans import reconcile as RC  # noqa: E402
+from docmigrate.session import scratch_path  # noqa: E402
+from docmigrate.sources import documents as DOC  # noqa: E402
+from pyspark.sql.types import StructType  # noqa: E402
+
+HERD_DOCUMENT_SCHEMA = StructType.fromDDL(
+    "id string, version int, applicationReference string, name string, cph string, "
+    "reasons array<string>, isCurrent boolean, species string, createdAt timestamp, "
+    "updatedAt timestamp, createdBy string, updatedBy string"
+)
+
+
+def full_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Export every collection, merge status histories and replace each target collection.
+
+    ``target_dir`` defaults to a fresh folder below the session's checkpoint
+    folder. Returns the document count of each committed collection.
+    """
+    target = target_dir or scratch_path(spark, "migration")
+    return MG.run_migration(spark, source_dir, target)
+
+
+def reload_collection(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Replace the herds collection with a fresh export and read it back."""
+    target = target_dir or scratch_path(spark, "herds")
+    DOC.replace_collection(herd_documents(spark, source_dir), target)
+    return DOC.read_collection(spark, target)
+
+
+def read_exported_documents(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Write the herd export as JSON documents with date wrappers, then read them back."""
+    folder = path or scratch_path(spark, "herd-documents")
+    DOC.write_documents(herd_documents(spark, source_dir), folder)
+    return DOC.read_documents(spark, folder, HERD_DOCUMENT_SCHEMA)
+
+
+def reconcile_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source-side and target-side reports compared; every mismatching metric."""
+    tables = MG.read_sources(spark, source_dir)
+    return RC.reconcile_reports(tables, MG.export_collections(tables))

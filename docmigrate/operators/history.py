@@ -232,3 +232,36 @@ def audit_events(events: DataFrame, expected_type: str = "status-updated") -> Da
     ]
     broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
     return events.select("seq", "reference", F.explode(broken).alias("rule"))
+
+
+def attach_to_documents(
+    documents: Sequence[tuple[str, DataFrame]], histories: DataFrame, key: str = "reference"
+) -> dict[str, DataFrame]:
+    """Attach histories across several document sets, in the given priority order.
+
+    Each history goes to one document: the first set that has its key, and
+    within a set the earliest ``createdAt`` (ties broken by the rest of the
+    document). Every document gets ``statusHistory`` (JSON text, ``[]`` when
+    it received nothing) and ``migratedRecord = true``.
+    """
+    ranked = {}
+    for priority, (name, df) in enumerate(documents):
+        cols = [c for c in df.columns if c != "statusHistory"]
+        ranked[name] = df.drop("statusHistory").withColumn(
+            "_rank", owner_rank(F.lit(priority), F.col("createdAt"), cols)
+        )
+    keys = None
+    for df in ranked.values():
+        part = df.select(key, "_rank")
+        keys = part if keys is None else keys.unionByName(part)
+    owners = keys.groupBy(key).agg(F.min("_rank").alias("_rank"))
+    owned = owners.join(histories.select(key, "statusHistory"), key, "inner")
+    result = {}
+    for name, df in ranked.items():
+        joined = df.join(owned, [key, "_rank"], "left")
+        result[name] = joined.select(
+            *[c for c in df.columns if c != "_rank"],
+            F.coalesce(F.col("statusHistory"), F.lit("[]")).alias("statusHistory"),
+            F.lit(True).alias("migratedRecord"),
+        )
+    return result

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,11 +14,17 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
-    The value comes from the session (``spark.checkpoint.dir``). Jobs never
-    invent a machine-local folder; a job that needs one and finds the setting
-    unset fails loudly instead.
+    The value comes from the session (``spark.checkpoint.dir``). Only on a
+    local master, where every executor shares this machine's disk, is an
+    unset value replaced by a fresh temporary folder; on a cluster a job that
+    needs the folder and finds the setting unset fails instead.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local master runs every executor on this machine, so a local
+        # folder is shared by all of them.
+        root = tempfile.mkdtemp(prefix="docmigrate-")
+        spark.conf.set(CHECKPOINT_KEY, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"
