@@ -328,3 +328,22 @@ def reconcile_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source-side and target-side reports compared; every mismatching metric."""
     tables = MG.read_sources(spark, source_dir)
     return RC.reconcile_reports(tables, MG.export_collections(tables))
+
+
+# --- streaming ----------------------------------------------------------------------
+
+from docmigrate.streaming import status_stream as ST  # noqa: E402
+
+
+def stream_status_histories(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Run the incremental history merge over the event log until it is caught up.
+
+    ``state_dir`` keeps the stream's progress; running again with the same
+    folder resumes from the last processed file.
+    """
+    state = state_dir or scratch_path(spark, "status-stream")
+    query = ST.start_status_history_stream(spark, source_dir, state, file_glob="status_event*.parquet")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError("the status-history stream failed") from None
+    return ST.current_histories(spark, state)
