@@ -293,7 +293,7 @@ from docmigrate.session import scratch_path  # noqa: E402
 from docmigrate.sources import documents as DOC  # noqa: E402
 from pyspark.sql.types import StructType  # noqa: E402
 
-HERD_DOCUMENT_SCHEMA = StructType.fromDDL(
+HERD_DOCUMENT_DDL = (
     "id string, version int, applicationReference string, name string, cph string, "
     "reasons array<string>, isCurrent boolean, species string, createdAt timestamp, "
     "updatedAt timestamp, createdBy string, updatedBy string"
@@ -321,7 +321,7 @@ def read_exported_documents(spark: SparkSession, source_dir: str, path: str | No
     """Write the herd export as JSON documents with date wrappers, then read them back."""
     folder = path or scratch_path(spark, "herd-documents")
     DOC.write_documents(herd_documents(spark, source_dir), folder)
-    return DOC.read_documents(spark, folder, HERD_DOCUMENT_SCHEMA)
+    return DOC.read_documents(spark, folder, StructType.fromDDL(HERD_DOCUMENT_DDL))
 
 
 def reconcile_reports(spark: SparkSession, source_dir: str) -> DataFrame:

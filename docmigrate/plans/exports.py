@@ -412,3 +412,41 @@ def exported_flags(new_docs: DataFrame, old_docs: DataFrame, flag: DataFrame) ->
         "collection", "reference", "id", "note", "createdBy", "createdAt", "deletedBy",
         "deletedAt", "deletedNote", "appliesToMh", "deleted",
     )
+
+
+# --- document log and generated messages ------------------------------------------
+
+# Token of the evidence-email message type, and its document form.
+EVIDENCE_TOKEN = "-5"
+EVIDENCE_TOKEN_DOCUMENT = "-IN_CHECK"
+
+
+def document_log_documents(document_log: DataFrame) -> DataFrame:
+    """Document-generation log: legacy fields packed, payload renamed ``inputData``.
+
+    ``legacyData`` holds emailReference, completed and the old id, null
+    members removed; ``inputData`` is the payload with nulls stripped.
+    """
+    legacy = N.document_json(
+        F.struct(F.col("emailReference"), F.col("completed"), F.col("id").alias("legacyId"))
+    )
+    return document_log.select(
+        "reference", "createdAt", "updatedAt",
+        legacy.alias("legacyData"),
+        "fileName", "status",
+        P.strip_nulls(F.col("data")).alias("inputData"),
+    )
+
+
+def message_documents(message_generate: DataFrame) -> DataFrame:
+    """Generated messages with the evidence-email type token rewritten, in creation order.
+
+    A plain text replacement of every '-5' (so '-50' becomes '-IN_CHECK0').
+    """
+    return message_generate.select(
+        "agreementReference", "claimReference",
+        F.replace(F.col("messageType"), F.lit(EVIDENCE_TOKEN), F.lit(EVIDENCE_TOKEN_DOCUMENT)).alias("messageType"),
+        P.strip_nulls(F.col("data")).alias("data"),
+        N.document_json(F.struct(F.col("id").alias("legacyId"))).alias("legacyData"),
+        "createdAt", "updatedAt",
+    ).orderBy(F.col("createdAt").asc_nulls_last())

@@ -199,3 +199,38 @@ def comms_metrics(message_log: DataFrame) -> DataFrame:
     digest = PR.ordered_md5(message_log, F.col("id").cast("string"), [F.col("id")], "all_legacy_field_md5")
     templates = PR.counts_map(message_log, "templateId", "counts_by_template")
     return PR.one_row_join([main, digest, templates])
+
+
+def document_log_metrics(document_log: DataFrame) -> DataFrame:
+    """One row: totals by status, time profiles, sbi range, completions, two checksums."""
+    main = document_log.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("status") == F.lit("document-created")).alias("total_created"),
+        F.count_if(F.col("status") == F.lit("send-failed")).alias("total_failed"),
+        F.count_if(F.col("status").startswith("email")).alias("total_legacy_email_status"),
+        *PR.single_level_time_profile("createdAt", "first_created_doc", "last_created_doc", "avg_ts_epoch_created"),
+        *PR.single_level_time_profile("updatedAt", "first_updated_doc", "last_updated_doc", "avg_ts_epoch_updated"),
+        F.min("sbi").alias("lowest_sbi"),
+        F.max("sbi").alias("highest_sbi"),
+        F.count_if(F.col("completed").isNotNull()).alias("count_legacy_completed"),
+    )
+    ids = PR.ordered_md5(document_log, F.col("id"), [F.col("id")], "all_legacy_id_md5")
+    refs = PR.ordered_md5(document_log, F.col("emailReference"), [F.col("emailReference")], "all_legacy_ref_md5")
+    return PR.one_row_join([main, ids, refs])
+
+
+def message_metrics(message_generate: DataFrame) -> DataFrame:
+    """One row: totals by message type, time profiles, reference ranges, id checksum."""
+    main = message_generate.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("messageType") == F.lit("claimCreated")).alias("total_new_claim"),
+        F.count_if(F.col("messageType").isin("statusChange-5", "statusChange-IN_CHECK")).alias("total_evidence_email"),
+        *PR.single_level_time_profile("createdAt", "first_created_doc", "last_created_doc", "avg_ts_epoch_created"),
+        *PR.single_level_time_profile("updatedAt", "first_updated_doc", "last_updated_doc", "avg_ts_epoch_updated"),
+        F.min("claimReference").alias("lowest_claim_ref"),
+        F.max("claimReference").alias("highest_claim_ref"),
+        F.min("agreementReference").alias("lowest_app_ref"),
+        F.max("agreementReference").alias("highest_app_ref"),
+    )
+    ids = PR.ordered_md5(message_generate, F.col("id"), [F.col("id")], "all_legacy_field_md5")
+    return PR.one_row_join([main, ids])
