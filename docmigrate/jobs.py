@@ -289,7 +289,7 @@ def comms_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 from docmigrate.plans import migration as MG  # noqa: E402
 from docmigrate.plans import reconcile as RC  # noqa: E402
-from docmigrate.session import scratch_path  # noqa: E402
+from docmigrate.session import ensure_checkpoint_dir, scratch_path  # noqa: E402
 from docmigrate.sources import documents as DOC  # noqa: E402
 from pyspark.sql.types import StructType  # noqa: E402
 
@@ -326,8 +326,12 @@ def read_exported_documents(spark: SparkSession, source_dir: str, path: str | No
 
 def reconcile_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source-side and target-side reports compared; every mismatching metric."""
+    ensure_checkpoint_dir(spark)
     tables = MG.read_sources(spark, source_dir)
-    return RC.reconcile_reports(tables, MG.export_collections(tables))
+    # Each target-side report reads the exported documents; materialise
+    # every collection once in the shared checkpoint folder.
+    collections = {n: df.checkpoint() for n, df in MG.export_collections(tables).items()}
+    return RC.reconcile_reports(tables, collections)
 
 
 # --- streaming ----------------------------------------------------------------------

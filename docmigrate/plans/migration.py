@@ -18,6 +18,7 @@ from docmigrate.plans import exports as EX
 from docmigrate.plans import status_events as SE
 from docmigrate.sources.documents import publish_documents, read_collection, replace_collection
 from docmigrate.sources.events import read_status_event_table
+from docmigrate.session import ensure_checkpoint_dir
 from docmigrate.sources.tables import read_table
 
 SOURCE_TABLES = [
@@ -95,10 +96,17 @@ def run_migration(
     as JSON documents. Returns (collection, documents) counted from what was
     committed, read back from the target.
     """
+    ensure_checkpoint_dir(spark)
     tables = read_sources(spark, source_dir)
     raw_events = read_status_event_table(spark, source_dir)
-    histories = SE.status_histories(raw_events)
-    merged = merge_status_history(export_collections(tables, claim_dates), histories)
+    # Histories and the three parent collections feed several joins and
+    # writes; each is materialised once in the shared checkpoint folder,
+    # which also cuts the lineage a lost executor would have to replay.
+    histories = SE.status_histories(raw_events).checkpoint()
+    collections = export_collections(tables, claim_dates)
+    for name in ("claims", "applications", "owapplications"):
+        collections[name] = collections[name].checkpoint()
+    merged = merge_status_history(collections, histories)
     for name, df in merged.items():
         replace_collection(df, os.path.join(target_dir, name), fmt=fmt)
     unmatched = SE.unmatched_status_histories(

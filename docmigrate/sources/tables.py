@@ -81,8 +81,13 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+_PARSED: dict[str, StructType] = {}
+
+
 def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS[name])
+    if name not in _PARSED:
+        _PARSED[name] = StructType.fromDDL(SCHEMAS[name])
+    return _PARSED[name]
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -90,9 +95,16 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of ``name`` in order, cast to their types."""
+    """Select the declared columns of ``name`` in order, cast to their types.
+
+    Columns already of the declared type are selected as they are.
+    """
+    actual = {f.name: f.dataType for f in df.schema.fields}
     return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(name).fields]
+        *[
+            f.name if actual.get(f.name) == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in schema_of(name).fields
+        ]
     )
 
 
