@@ -45,33 +45,58 @@ def sort_key(col: Column) -> list[Column]:
     return [col.isNull(), col]
 
 
+def day_bucket(ts: Column) -> Column:
+    """Order-preserving bucket of a time: whole days since the epoch (null stays null)."""
+    return F.floor(F.unix_seconds(ts) / F.lit(86_400))
+
+
+def prefix_bucket(text: Column, length: int = 2) -> Column:
+    """Order-preserving bucket of a text: its first characters (binary order)."""
+    return F.substring(text, 1, length)
+
+
 def embed_many(
     child: DataFrame,
     key: str,
     entry: Column,
     order_by: Sequence[Column],
     name: str,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """(key, name): the child entries of each key as a JSON array text, ordered.
 
     ``entry`` is a JSON text column; ``order_by`` lists ordering columns, each
     ascending with nulls last. Rows with a null key are dropped (a null key
     matches no parent).
+
+    ``bucket`` must be monotone in the order (a coarser version of the first
+    ordering column, such as ``day_bucket``). The entries are then ordered
+    and serialised per (key, bucket) and the bucket texts concatenated in
+    bucket order, so a key with a very large share of the children is spread
+    over many groups instead of one sort.
     """
     fields = []
     for i, col in enumerate(order_by):
         null_first, value = sort_key(col)
         fields += [null_first.alias(f"_n{i}"), value.alias(f"_o{i}")]
     items = child.where(F.col(key).isNotNull()).select(
-        F.col(key), F.struct(*fields, entry.alias("_e")).alias("_item")
+        F.col(key),
+        (bucket if bucket is not None else F.lit(0)).alias("_b"),
+        F.struct(*fields, entry.alias("_e")).alias("_item"),
+    )
+    parts = items.groupBy(key, "_b").agg(
+        F.array_join(
+            F.transform(F.sort_array(F.collect_list("_item")), lambda x: x["_e"]), ","
+        ).alias("_text")
+    )
+    if bucket is None:
+        return parts.select(key, F.concat(F.lit("["), F.col("_text"), F.lit("]")).alias(name))
+    ordered = F.sort_array(
+        F.collect_list(F.struct(F.col("_b").isNull().alias("_bn"), F.col("_b").alias("_bv"), F.col("_text")))
     )
-    return items.groupBy(key).agg(
+    return parts.groupBy(key).agg(
         F.concat(
-            F.lit("["),
-            F.array_join(
-                F.transform(F.sort_array(F.collect_list("_item")), lambda x: x["_e"]), ","
-            ),
-            F.lit("]"),
+            F.lit("["), F.array_join(F.transform(ordered, lambda x: x["_text"]), ","), F.lit("]")
         ).alias(name)
     )
 

@@ -60,7 +60,8 @@ def update_entry(df: DataFrame, created_at: Column | None = None) -> Column:
 def update_history(history: DataFrame, key: str) -> DataFrame:
     """(key, updateHistory) ordered by createdAt then id, nulls last."""
     return N.embed_many(
-        history, key, update_entry(history), [F.col("createdAt"), F.col("id")], "updateHistory"
+        history, key, update_entry(history), [F.col("createdAt"), F.col("id")], "updateHistory",
+        bucket=N.day_bucket(F.col("createdAt")),
     )
 
 
@@ -151,7 +152,8 @@ def contact_history(contacts: DataFrame) -> DataFrame:
         )
     )
     return N.embed_many(
-        contacts, "applicationReference", entry, [F.col("createdAt"), F.col("id")], "contactHistory"
+        contacts, "applicationReference", entry, [F.col("createdAt"), F.col("id")], "contactHistory",
+        bucket=N.day_bucket(F.col("createdAt")),
     )
 
 
@@ -193,7 +195,10 @@ def flag_entry() -> Column:
 
 def flags(flag: DataFrame) -> DataFrame:
     """(applicationReference, flags) ordered by flag id; deleted flags included."""
-    return N.embed_many(flag, "applicationReference", flag_entry(), [F.col("id")], "flags")
+    return N.embed_many(
+        flag, "applicationReference", flag_entry(), [F.col("id")], "flags",
+        bucket=N.prefix_bucket(F.col("id")),
+    )
 
 
 def organisation(value: Column) -> Column:
@@ -292,7 +297,7 @@ def old_update_history(
     millis = F.date_trunc("millisecond", F.col("createdAt"))
     return N.embed_many(
         both, "applicationReference", update_entry(both, N.date_object(millis)),
-        [millis, F.col("id")], "updateHistory",
+        [millis, F.col("id")], "updateHistory", bucket=N.day_bucket(millis),
     )
 
 

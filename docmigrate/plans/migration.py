@@ -40,6 +40,10 @@ JSON_COLUMNS = {
 }
 
 
+# Collections written in creation order.
+ORDERED_BY_CREATION = {"paymentrequests"}
+
+
 def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, source_dir, n) for n in SOURCE_TABLES}
 
@@ -92,8 +96,8 @@ def run_migration(
 ) -> DataFrame:
     """Export, merge, and replace every collection under ``target_dir``.
 
-    Also publishes ``unmatched_status_histories`` and ``status_event_rejects``
-    as JSON documents. Returns (collection, documents) counted from what was
+    Also publishes ``unmatched_status_histories``, ``status_event_rejects``
+    and the event-log ingest counts as JSON documents. Returns (collection, documents) counted from what was
     committed, read back from the target.
     """
     ensure_checkpoint_dir(spark)
@@ -108,6 +112,8 @@ def run_migration(
         collections[name] = collections[name].checkpoint()
     merged = merge_status_history(collections, histories)
     for name, df in merged.items():
+        if name in ORDERED_BY_CREATION:
+            df = df.orderBy(F.col("createdAt").asc_nulls_last())
         replace_collection(df, os.path.join(target_dir, name), fmt=fmt)
     unmatched = SE.unmatched_status_histories(
         histories, tables["claim"], tables["application"], known_deleted
@@ -115,6 +121,7 @@ def run_migration(
     publish_documents(unmatched, os.path.join(target_dir, "unmatched_status_histories"),
                       ["statusHistory"])
     publish_documents(SE.status_event_rejects(raw_events), os.path.join(target_dir, "status_event_rejects"))
+    publish_documents(SE.ingest_report(raw_events), os.path.join(target_dir, "status_event_ingest_report"))
     counts = None
     for name in merged:
         part = read_collection(spark, os.path.join(target_dir, name), fmt=fmt).select(

@@ -90,3 +90,20 @@ def test_document_log_and_message_exports(spark):
     out = EX.message_documents(msgs).collect()
     assert [r.messageType for r in out] == ["statusChange-IN_CHECK", "statusChange-IN_CHECK0"]
     assert json.loads(out[0].data) == {} and out[1].data is None
+
+
+def test_bucketed_embedding_equals_single_group(spark, sf_mid):
+    from docmigrate.operators import nest as N
+    from docmigrate.sources.tables import read_table
+
+    history = read_table(spark, sf_mid, "claim_update_history")
+    entry = EX.update_entry(history)
+    order = [F.col("createdAt"), F.col("id")]
+    plain = N.embed_many(history, "reference", entry, order, "h")
+    split = N.embed_many(history, "reference", entry, order, "h", bucket=N.day_bucket(F.col("createdAt")))
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+    flags = read_table(spark, sf_mid, "flag")
+    a = N.embed_many(flags, "applicationReference", EX.flag_entry(), [F.col("id")], "f")
+    b = N.embed_many(flags, "applicationReference", EX.flag_entry(), [F.col("id")], "f",
+                     bucket=N.prefix_bucket(F.col("id"), 1))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
