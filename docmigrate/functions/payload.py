@@ -198,3 +198,9 @@ def replace_member(obj: Column, key: str, replacement: Column) -> Column:
 def key_entries(value: Column) -> Column:
     """Top-level (key, value) pairs of an object as a map; null for non-objects."""
     return as_object(value)
+
+
+def join_text_arrays(arrays: Column, sep: str) -> Column:
+    """Flatten an array of text arrays, drop null and empty texts, join with ``sep``."""
+    flat = F.flatten(F.filter(arrays, lambda a: a.isNotNull()))
+    return F.array_join(F.filter(flat, lambda t: t.isNotNull() & (t != F.lit(""))), sep)

@@ -351,3 +351,13 @@ def stream_status_histories(spark: SparkSession, source_dir: str, state_dir: str
     if query.exception() is not None:
         raise RuntimeError("the status-history stream failed") from None
     return ST.current_histories(spark, state)
+
+
+def application_payload_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per application type: missing fields, payload nullability and key statistics."""
+    return RP.application_payload_profile(read_table(spark, source_dir, "application"))
+
+
+def claim_payload_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per claim type: missing fields, payload nullability and key statistics."""
+    return RP.claim_payload_profile(read_table(spark, source_dir, "claim"))

@@ -169,3 +169,21 @@ def one_row_join(frames: Sequence[DataFrame]) -> DataFrame:
     for f in keyed[1:]:
         out = out.join(f, "_one", "inner")
     return out.drop("_one")
+
+
+def nest_report(metrics: DataFrame, details: DataFrame, by: str, name: str) -> DataFrame:
+    """Each group's detail rows, sorted, as a JSON array column beside its metrics.
+
+    Groups compare null-safely, and a group without details gets ``[]``.
+    """
+    detail_cols = [c for c in details.columns if c != by]
+    nested = details.groupBy(by).agg(
+        F.to_json(F.sort_array(F.collect_list(F.struct(*detail_cols)))).alias(name)
+    ).withColumnRenamed(by, "_by")
+    joined = metrics.join(nested, metrics[by].eqNullSafe(nested["_by"]), "left").drop("_by")
+    return joined.withColumn(name, F.coalesce(F.col(name), F.lit("[]")))
+
+
+def rank_by_count(df: DataFrame, count_col: str, *ties) -> DataFrame:
+    """Order a frequency table by count, descending, then by the tie-break columns."""
+    return df.orderBy(F.col(count_col).desc(), *ties)

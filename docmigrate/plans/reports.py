@@ -234,3 +234,19 @@ def message_metrics(message_generate: DataFrame) -> DataFrame:
     )
     ids = PR.ordered_md5(message_generate, F.col("id"), [F.col("id")], "all_legacy_field_md5")
     return PR.one_row_join([main, ids])
+
+
+def _payload_profile(df: DataFrame, by, by_name: str, paths) -> DataFrame:
+    missing = _missing_fields(df, by, by_name, paths)
+    census = PR.key_census(df, "data", by, by_name)
+    return PR.nest_report(missing, census, by_name, "key_statistics")
+
+
+def application_payload_profile(application: DataFrame) -> DataFrame:
+    """Per application type: payload nullability, missing fields and nested key statistics."""
+    return _payload_profile(application, F.col("type"), "type", APPLICATION_REQUIRED)
+
+
+def claim_payload_profile(claim: DataFrame) -> DataFrame:
+    """Per claim type: payload nullability, missing fields and nested key statistics."""
+    return _payload_profile(claim, recode_claim_type(F.col("type")), "claim_type", CLAIM_REQUIRED)

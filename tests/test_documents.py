@@ -59,3 +59,15 @@ def test_published_reports_replace_even_when_empty(spark):
     from pyspark.sql.types import StructType
 
     assert DOC.read_published_documents(spark, target, StructType.fromDDL(schema)).count() == 0
+
+
+def test_json_array_files_and_wrapped_documents(spark):
+    folder = tempfile.mkdtemp(prefix="arr-")
+    # Made-up export of two wrapped herd documents for the test.
+    with open(os.path.join(folder, "herds.json"), "w") as fh:
+        fh.write('[{"jason": {"id": "h1", "version": 1}},\n {"jason": {"id": "h2", "version": 2, "name": "x"}}]')
+    from pyspark.sql.types import StructType
+
+    schema = StructType.fromDDL("jason struct<id string, version int, name string>")
+    df = DOC.unwrap(DOC.read_json_array(spark, folder, schema), "jason")
+    assert sorted(map(tuple, df.collect())) == [("h1", 1, None), ("h2", 2, "x")]

@@ -92,3 +92,8 @@ def test_claim_payload_moves_herd_keys_and_wraps_dates(spark):
     assert json.loads(rows[0]) == {"amount": 1, "dateOfVisit": {"$date": "2024-01-01"}, "dateOfTesting": {}, "x": {}}
     assert json.loads(rows[1]) == {"amount": "10"}
     assert rows[2] is None
+
+
+def test_join_text_arrays_drops_null_and_empty(spark):
+    df = spark.createDataFrame([([["a", "", None], None, ["b"]],)], "x array<array<string>>")
+    assert df.select(P.join_text_arrays(F.col("x"), "|").alias("j")).first().j == "a|b"
