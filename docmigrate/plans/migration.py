@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docmigrate.operators import history as H
 from docmigrate.plans import exports as EX
 from docmigrate.plans import status_events as SE
-from docmigrate.sources.documents import publish_documents, read_collection, replace_collection
+from docmigrate.sources.documents import publish_documents, replace_collection
 from docmigrate.sources.events import read_status_event_table
 from docmigrate.session import ensure_checkpoint_dir
 from docmigrate.sources.tables import read_table
@@ -97,8 +97,8 @@ def run_migration(
     """Export, merge, and replace every collection under ``target_dir``.
 
     Also publishes ``unmatched_status_histories``, ``status_event_rejects``
-    and the event-log ingest counts as JSON documents. Returns (collection, documents) counted from what was
-    committed, read back from the target.
+    and the event-log ingest counts as JSON documents. Returns (collection,
+    documents), counted while each committed version was written.
     """
     ensure_checkpoint_dir(spark)
     tables = read_sources(spark, source_dir)
@@ -111,10 +111,14 @@ def run_migration(
     for name in ("claims", "applications", "owapplications"):
         collections[name] = collections[name].checkpoint()
     merged = merge_status_history(collections, histories)
+    observed = {}
     for name, df in merged.items():
         if name in ORDERED_BY_CREATION:
             df = df.orderBy(F.col("createdAt").asc_nulls_last())
-        replace_collection(df, os.path.join(target_dir, name), fmt=fmt)
+        # Count the documents while they are written, with no second pass.
+        observed[name] = Observation(f"written-{name}")
+        counted = df.observe(observed[name], F.count(F.lit(1)).alias("documents"))
+        replace_collection(counted, os.path.join(target_dir, name), fmt=fmt)
     unmatched = SE.unmatched_status_histories(
         histories, tables["claim"], tables["application"], known_deleted
     )
@@ -122,10 +126,5 @@ def run_migration(
                       ["statusHistory"])
     publish_documents(SE.status_event_rejects(raw_events), os.path.join(target_dir, "status_event_rejects"))
     publish_documents(SE.ingest_report(raw_events), os.path.join(target_dir, "status_event_ingest_report"))
-    counts = None
-    for name in merged:
-        part = read_collection(spark, os.path.join(target_dir, name), fmt=fmt).select(
-            F.lit(name).alias("collection")
-        )
-        counts = part if counts is None else counts.unionByName(part)
-    return counts.groupBy("collection").agg(F.count(F.lit(1)).alias("documents"))
+    written = [(name, int(obs.get["documents"])) for name, obs in observed.items()]
+    return spark.createDataFrame(written, "collection string, documents bigint")
