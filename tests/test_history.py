@@ -102,3 +102,29 @@ def test_hot_key_blocks_give_same_history(spark, sf_small):
     disorder_whole = sorted(map(tuple, SE.status_history_time_disorder(raw, chunk_lines=10**9).collect()))
     disorder_split = sorted(map(tuple, SE.status_history_time_disorder(raw, chunk_lines=3).collect()))
     assert disorder_whole == disorder_split
+
+
+def test_every_history_is_attached_once_or_unmatched(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    from docmigrate.sources.tables import read_table
+
+    raw = read_status_event_table(spark, sf_mid)
+    claim = read_table(spark, sf_mid, "claim")
+    application = read_table(spark, sf_mid, "application")
+    histories = SE.status_histories(raw)
+    attached = SE.attach_status_history(histories, SE.parent_frames(claim, application))
+    unmatched = SE.unmatched_status_histories(histories, claim, application)
+    keys = {r.reference for r in histories.collect()}
+    lost = {r.reference for r in unmatched.collect()}
+    given = attached.where(F.col("statusHistory") != "[]").groupBy("reference").count().collect()
+    assert all(r["count"] == 1 for r in given)
+    taken = {r.reference for r in given}
+    parents = {r.reference for r in attached.select("reference").distinct().collect()}
+    assert not (taken & lost)
+    assert keys == (keys & parents) | lost
+    non_empty = {r.reference for r in histories.where(F.col("statusHistory") != "[]").collect()}
+    assert non_empty & parents == taken
+    # The number of parents is unchanged by attaching.
+    frames = SE.parent_frames(claim, application)
+    assert attached.count() == sum(df.count() for df in frames.values())
