@@ -31,20 +31,38 @@ HISTORIES = "histories"
 CHECKPOINT = "checkpoint"
 
 
+# Stored events are partitioned by a hash bucket of their reference, so a
+# batch re-reads only the buckets its references fall into.
+REFERENCE_BUCKETS = 256
+
+
+def reference_bucket(reference):
+    return F.pmod(F.xxhash64(reference), F.lit(REFERENCE_BUCKETS)).cast("int")
+
+
 def _batch_writer(state_dir: str, chunk_lines: int):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         typed = H.type_events(batch).persist()
         try:
-            H.usable_events(typed).write.mode("overwrite").parquet(
+            usable = H.usable_events(typed).withColumn("bucket", reference_bucket(F.col("reference")))
+            usable.write.mode("overwrite").partitionBy("bucket").parquet(
                 os.path.join(state_dir, EVENTS, f"batch={batch_id}")
             )
             H.rejected_events(typed).write.mode("overwrite").parquet(
                 os.path.join(state_dir, REJECTS, f"batch={batch_id}")
             )
-            touched = H.usable_events(typed).select("reference").distinct()
-            stored = spark.read.parquet(os.path.join(state_dir, EVENTS)).drop("batch")
-            affected = stored.join(touched, "reference", "left_semi")
+            touched = usable.select("reference", "bucket").distinct()
+            # At most REFERENCE_BUCKETS small ints reach the driver.
+            buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+            if not buckets:
+                return
+            stored = (
+                spark.read.parquet(os.path.join(state_dir, EVENTS))
+                .where(F.col("bucket").isin(buckets))
+                .drop("batch")
+            )
+            affected = stored.join(touched, ["reference", "bucket"], "left_semi").drop("bucket")
             H.build_histories(affected, chunk_lines=chunk_lines).write.mode("overwrite").parquet(
                 os.path.join(state_dir, HISTORIES, f"batch={batch_id}")
             )
