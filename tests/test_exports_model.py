@@ -227,3 +227,44 @@ def test_new_application_documents_match_model(spark, request, which):
 def test_old_application_documents_match_model(spark, request, which):
     folder = request.getfixturevalue(which)
     assert spark_rows(jobs.old_application_documents(spark, folder), APP_COLS) == application_model(folder, "VV")
+
+
+def comms_model(p):
+    if not isinstance(p, dict):
+        return strip(p)
+    out = json.loads(json.dumps(p))
+    data = (out.get("outboundMessage") or {}).get("data") if isinstance(out.get("outboundMessage"), dict) else None
+    if isinstance(data, dict) and "commsAddress" in data:
+        data["commsAddresses"] = data.pop("commsAddress")
+    for path in (["inboundMessage", "customParams", "link_to_file"],
+                 ["outboundMessage", "data", "personalisation", "link_to_file"]):
+        node = out
+        for step in path:
+            node = node.get(step) if isinstance(node, dict) else None
+        if isinstance(node, dict) and "file" in node:
+            node["file"] = "Base64NotMigrated"
+    return strip(out)
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_comms_and_payment_documents_match_model(spark, request, which):
+    folder = request.getfixturevalue(which)
+    want = Counter(
+        (r["id"], json.dumps(comms_model(parse(r["data"])), sort_keys=True) if r["data"] is not None else "null")
+        for r in load(folder, "message_log")
+    )
+    got = Counter((r.legacyId, json.dumps(json.loads(r.data), sort_keys=True) if r.data is not None else "null")
+                  for r in jobs.comms_documents(spark, folder).collect())
+    assert got == want
+    want_pay = Counter(
+        (r["id"], r["applicationReference"],
+         json.dumps(strip(parse(r["data"])), sort_keys=True), json.dumps(strip(parse(r["paymentResponse"])), sort_keys=True),
+         None if r["frn"] is None else str(r["frn"]))
+        for r in load(folder, "payment")
+    )
+    got_pay = Counter(
+        (r.legacyId, r.reference, json.dumps(json.loads(r.data) if r.data else None, sort_keys=True),
+         json.dumps(json.loads(r.paymentResponse) if r.paymentResponse else None, sort_keys=True), r.frn)
+        for r in jobs.payment_documents(spark, folder).collect()
+    )
+    assert got_pay == want_pay
