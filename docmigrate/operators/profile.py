@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from docmigrate.functions import payload as P
 from docmigrate.functions.times import epoch_millis_decimal
+from docmigrate.session import ensure_checkpoint_dir
 
 
 def time_parts(ts: str, prefix: str) -> list[Column]:
@@ -61,9 +62,9 @@ def ordered_md5(df: DataFrame, text: Column, order_by: Sequence[Column], name: s
     """One row: md5 hex of the non-null ``text`` values in ``order_by`` order, joined by '|'.
 
     The digest of an ordered concatenation is sequential by definition. The
-    rows are range-sorted in parallel, then one task streams the sorted
-    partitions in order through an incremental MD5, holding one Arrow batch
-    at a time (never the whole text). No rows give the digest of empty text.
+    rows are range-sorted in parallel and checkpointed, then one task streams
+    the sorted partitions in order through an incremental MD5, holding one
+    Arrow batch at a time (never the whole text). No rows give the digest of empty text.
     ``bucketed_md5`` is the parallel alternative for reconciliation.
     """
 
@@ -84,8 +85,13 @@ def ordered_md5(df: DataFrame, text: Column, order_by: Sequence[Column], name: s
     values = df.select(*[c.alias(f"_k{i}") for i, c in enumerate(order_by)], text.alias("_text"))
     ordered = values.where(F.col("_text").isNotNull()).orderBy(
         *[F.col(f"_k{i}").asc_nulls_last() for i in range(len(order_by))]
-    )
-    digests = ordered.select("_text").coalesce(1).mapInPandas(md5_of_stream, "_md5 string")
+    ).select("_text")
+    # Sort in parallel and keep the result in the shared checkpoint folder;
+    # only the hashing pass then runs in one task, reading the sorted
+    # partitions in order.
+    ensure_checkpoint_dir(df.sparkSession)
+    sorted_text = ordered.checkpoint(eager=True)
+    digests = sorted_text.coalesce(1).mapInPandas(md5_of_stream, "_md5 string")
     return digests.agg(F.coalesce(F.max("_md5"), F.md5(F.lit(""))).alias(name))
 
 
