@@ -328,9 +328,12 @@ def reconcile_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source-side and target-side reports compared; every mismatching metric."""
     ensure_checkpoint_dir(spark)
     tables = MG.read_sources(spark, source_dir)
-    # Each target-side report reads the exported documents; materialise
-    # every collection once in the shared checkpoint folder.
-    collections = {n: df.checkpoint() for n, df in MG.export_collections(tables).items()}
+    # The nested collections feed several target-side reports; materialise
+    # them once in the shared checkpoint folder. The flat ones are cheap
+    # row maps whose unused payload columns the optimizer prunes away.
+    collections = MG.export_collections(tables)
+    for name in ("claims", "applications", "owapplications"):
+        collections[name] = collections[name].checkpoint()
     return RC.reconcile_reports(tables, collections)
 
 
