@@ -9,10 +9,19 @@ collection) name their output folder in an argument.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from docmigrate.plans import checks as CK
+from docmigrate.plans import exports as EX
+from docmigrate.plans import migration as MG
+from docmigrate.plans import reconcile as RC
+from docmigrate.plans import reports as RP
 from docmigrate.plans import status_events as SE
+from docmigrate.session import ensure_checkpoint_dir, scratch_path
+from docmigrate.sources import documents as DOC
 from docmigrate.sources.events import read_status_event_table
 from docmigrate.sources.tables import read_table
+from docmigrate.streaming import status_stream as ST
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,8 +98,6 @@ def status_history_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- exports --------------------------------------------------------------------
 
-from docmigrate.plans import exports as EX  # noqa: E402
-
 
 def _t(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, source_dir, n) for n in names]
@@ -146,9 +153,6 @@ def exported_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- checks ---------------------------------------------------------------------
 
-from docmigrate.plans import checks as CK  # noqa: E402
-from docmigrate.plans import reports as RP  # noqa: E402
-
 
 def status_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status names in document form."""
@@ -287,11 +291,6 @@ def comms_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- loads, round trips and reconciliation ------------------------------------------
 
-from docmigrate.plans import migration as MG  # noqa: E402
-from docmigrate.plans import reconcile as RC  # noqa: E402
-from docmigrate.session import ensure_checkpoint_dir, scratch_path  # noqa: E402
-from docmigrate.sources import documents as DOC  # noqa: E402
-from pyspark.sql.types import StructType  # noqa: E402
 
 HERD_DOCUMENT_DDL = (
     "id string, version int, applicationReference string, name string, cph string, "
@@ -339,8 +338,6 @@ def reconcile_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- streaming ----------------------------------------------------------------------
 
-from docmigrate.streaming import status_stream as ST  # noqa: E402
-
 
 def stream_status_histories(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the incremental history merge over the event log until it is caught up.
