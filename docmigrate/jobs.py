@@ -17,7 +17,7 @@ from docmigrate.plans import migration as MG
 from docmigrate.plans import reconcile as RC
 from docmigrate.plans import reports as RP
 from docmigrate.plans import status_events as SE
-from docmigrate.session import ensure_checkpoint_dir, scratch_path
+from docmigrate.session import ensure_checkpoint_dir, run_concurrently, scratch_path
 from docmigrate.sources import documents as DOC
 from docmigrate.sources.events import read_status_event_table
 from docmigrate.sources.tables import read_table
@@ -331,8 +331,8 @@ def reconcile_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     # them once in the shared checkpoint folder. The flat ones are cheap
     # row maps whose unused payload columns the optimizer prunes away.
     collections = MG.export_collections(tables)
-    for name in ("claims", "applications", "owapplications"):
-        collections[name] = collections[name].checkpoint()
+    nested = {n: collections[n].checkpoint for n in ("claims", "applications", "owapplications")}
+    collections.update(run_concurrently(spark, nested))
     return RC.reconcile_reports(tables, collections)
 
 

@@ -2,13 +2,15 @@
 
 ``export_collections`` builds every document set lazily from the source
 tables; ``merge_status_history`` attaches the event-log histories;
-``run_migration`` replaces each target collection (staged, then committed)
-and writes the unmatched histories and the quarantined event rows.
+``run_migration`` replaces each target collection (staged, then committed),
+writes the unmatched histories and the quarantined event rows, and runs
+both sides' reports over what was committed.
 """
 
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ from pyspark.sql import functions as F
 from docmigrate.operators import history as H
 from docmigrate.plans import exports as EX
 from docmigrate.plans import status_events as SE
-from docmigrate.sources.documents import publish_documents, replace_collection
+from docmigrate.plans.reconcile import reconcile_reports
+from docmigrate.sources.documents import publish_documents, read_collection, replace_collection
 from docmigrate.sources.events import read_status_event_table
-from docmigrate.session import ensure_checkpoint_dir
+from docmigrate.session import ensure_checkpoint_dir, run_concurrently
 from docmigrate.sources.tables import read_table
 
 SOURCE_TABLES = [
@@ -97,8 +100,11 @@ def run_migration(
     """Export, merge, and replace every collection under ``target_dir``.
 
     Also publishes ``unmatched_status_histories``, ``status_event_rejects``
-    and the event-log ingest counts as JSON documents. Returns (collection,
-    documents), counted while each committed version was written.
+    and the event-log ingest counts as JSON documents, then runs the
+    source-side and target-side reports over the committed collections and
+    publishes every differing metric as ``report_mismatches``. Returns
+    (collection, documents), counted while each committed version (and the
+    mismatch set) was written.
     """
     ensure_checkpoint_dir(spark)
     tables = read_sources(spark, source_dir)
@@ -106,25 +112,48 @@ def run_migration(
     # Histories and the three parent collections feed several joins and
     # writes; each is materialised once in the shared checkpoint folder,
     # which also cuts the lineage a lost executor would have to replay.
-    histories = SE.status_histories(raw_events).checkpoint()
     collections = export_collections(tables, claim_dates)
-    for name in ("claims", "applications", "owapplications"):
-        collections[name] = collections[name].checkpoint()
+    shared = {"histories": SE.status_histories(raw_events)}
+    shared.update({n: collections[n] for n in ("claims", "applications", "owapplications")})
+    done = run_concurrently(spark, {n: df.checkpoint for n, df in shared.items()})
+    histories = done.pop("histories")
+    collections.update(done)
     merged = merge_status_history(collections, histories)
     observed = {}
+    loads = {}
     for name, df in merged.items():
         if name in ORDERED_BY_CREATION:
             df = df.orderBy(F.col("createdAt").asc_nulls_last())
         # Count the documents while they are written, with no second pass.
         observed[name] = Observation(f"written-{name}")
         counted = df.observe(observed[name], F.count(F.lit(1)).alias("documents"))
-        replace_collection(counted, os.path.join(target_dir, name), fmt=fmt)
+        loads[name] = partial(replace_collection, counted, os.path.join(target_dir, name), fmt=fmt)
     unmatched = SE.unmatched_status_histories(
         histories, tables["claim"], tables["application"], known_deleted
     )
-    publish_documents(unmatched, os.path.join(target_dir, "unmatched_status_histories"),
-                      ["statusHistory"])
-    publish_documents(SE.status_event_rejects(raw_events), os.path.join(target_dir, "status_event_rejects"))
-    publish_documents(SE.ingest_report(raw_events), os.path.join(target_dir, "status_event_ingest_report"))
+    loads["unmatched_status_histories"] = partial(
+        publish_documents, unmatched, os.path.join(target_dir, "unmatched_status_histories"),
+        ["statusHistory"],
+    )
+    loads["status_event_rejects"] = partial(
+        publish_documents, SE.status_event_rejects(raw_events),
+        os.path.join(target_dir, "status_event_rejects"),
+    )
+    loads["status_event_ingest_report"] = partial(
+        publish_documents, SE.ingest_report(raw_events),
+        os.path.join(target_dir, "status_event_ingest_report"),
+    )
+    # Every collection is staged and committed on its own, so the loads are
+    # independent and run side by side; a failed one keeps its old version.
+    run_concurrently(spark, loads)
+    # Target-side reports read the committed versions back, so they check
+    # the load itself; every metric that differs from the source side is
+    # published for review.
+    loaded = {name: read_collection(spark, os.path.join(target_dir, name), fmt=fmt) for name in merged}
+    observed["report_mismatches"] = Observation("report-mismatches")
+    mismatches = reconcile_reports(tables, loaded).observe(
+        observed["report_mismatches"], F.count(F.lit(1)).alias("documents")
+    )
+    publish_documents(mismatches, os.path.join(target_dir, "report_mismatches"))
     written = [(name, int(obs.get["documents"])) for name, obs in observed.items()]
     return spark.createDataFrame(written, "collection string, documents bigint")

@@ -19,6 +19,7 @@ from docmigrate.operators.joins import bounded_broadcast
 from docmigrate.plans import checks as CK
 from docmigrate.plans import exports as EX
 from docmigrate.plans import reports as RP
+from docmigrate.session import run_concurrently
 
 
 def _as_text(df: DataFrame, name: str):
@@ -91,23 +92,33 @@ def comms_as_source(comms_docs: DataFrame) -> DataFrame:
 def reconcile_reports(tables: dict[str, DataFrame], collections: dict[str, DataFrame]) -> DataFrame:
     """Every mismatching metric: (report, group, metric, source_value, target_value)."""
     t, c = tables, collections
-    sides = [
-        ("claim_metrics", [], RP.claim_metrics(t["claim"]),
-         RP.claim_metrics(claims_as_source(c["claims"], t["status_code"]))),
-        ("application_metrics", ["type"],
-         RP.application_metrics(t["application"].where(F.col("type").isin("EE", "VV"))),
-         RP.application_metrics(applications_as_source(c["applications"], c["owapplications"]))),
-        ("herds_per_species", ["species"], CK.herds_per_species(t["herd"]),
-         CK.herds_per_species(c["herds"])),
-        ("flag_metrics", [], RP.flag_metrics(t["flag"]),
-         RP.flag_metrics(EX.exported_flags(c["applications"], c["owapplications"], t["flag"]))),
-        ("payment_metrics", [], RP.payment_metrics(t["payment"]),
-         RP.payment_metrics(payments_as_source(c["paymentrequests"]))),
-        ("comms_metrics", [], RP.comms_metrics(t["message_log"]),
-         RP.comms_metrics(comms_as_source(c["commsrequests"]))),
-    ]
+    groups = {"application_metrics": ["type"], "herds_per_species": ["species"]}
+    sides = {
+        ("claim_metrics", "source"): lambda: RP.claim_metrics(t["claim"]),
+        ("claim_metrics", "target"): lambda: RP.claim_metrics(claims_as_source(c["claims"], t["status_code"])),
+        ("application_metrics", "source"): lambda: RP.application_metrics(
+            t["application"].where(F.col("type").isin("EE", "VV"))),
+        ("application_metrics", "target"): lambda: RP.application_metrics(
+            applications_as_source(c["applications"], c["owapplications"])),
+        ("herds_per_species", "source"): lambda: CK.herds_per_species(t["herd"]),
+        ("herds_per_species", "target"): lambda: CK.herds_per_species(c["herds"]),
+        ("flag_metrics", "source"): lambda: RP.flag_metrics(t["flag"]),
+        ("flag_metrics", "target"): lambda: RP.flag_metrics(
+            EX.exported_flags(c["applications"], c["owapplications"], t["flag"])),
+        ("payment_metrics", "source"): lambda: RP.payment_metrics(t["payment"]),
+        ("payment_metrics", "target"): lambda: RP.payment_metrics(payments_as_source(c["paymentrequests"])),
+        ("comms_metrics", "source"): lambda: RP.comms_metrics(t["message_log"]),
+        ("comms_metrics", "target"): lambda: RP.comms_metrics(comms_as_source(c["commsrequests"])),
+    }
+    # Exact checksums sort and stage their input while the report is built;
+    # building the reports side by side lets those jobs share the executors.
+    built = run_concurrently(t["claim"].sparkSession, sides)
     result = None
-    for report, group_cols, source, target in sides:
-        diff = compare(long_form(source, report, group_cols), long_form(target, report, group_cols))
+    for report in dict.fromkeys(r for r, _ in sides):
+        cols = groups.get(report, [])
+        diff = compare(
+            long_form(built[(report, "source")], report, cols),
+            long_form(built[(report, "target")], report, cols),
+        )
         result = diff if result is None else result.unionByName(diff)
     return result
