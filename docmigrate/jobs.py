@@ -327,13 +327,24 @@ def reconcile_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source-side and target-side reports compared; every mismatching metric."""
     ensure_checkpoint_dir(spark)
     tables = MG.read_sources(spark, source_dir)
-    # The nested collections feed several target-side reports; materialise
-    # them once in the shared checkpoint folder. The flat ones are cheap
-    # row maps whose unused payload columns the optimizer prunes away.
+    # The target side is the migrated state: exports with the event-log
+    # histories merged in. The nested collections and the histories feed
+    # several target-side reports; materialise them once in the shared
+    # checkpoint folder. The flat ones are cheap row maps whose unused
+    # payload columns the optimizer prunes away.
     collections = MG.export_collections(tables)
-    nested = {n: collections[n].checkpoint for n in ("claims", "applications", "owapplications")}
-    collections.update(run_concurrently(spark, nested))
-    return RC.reconcile_reports(tables, collections)
+    raw_events = _events(spark, source_dir)
+    shared = {n: collections[n].checkpoint for n in ("claims", "applications", "owapplications")}
+    shared["histories"] = SE.status_histories(raw_events).checkpoint
+    done = run_concurrently(spark, shared)
+    histories = done.pop("histories")
+    collections.update(done)
+    merged = MG.merge_status_history(collections, histories)
+    # Ranking owners reads all three nested sets; stage the merged sets once
+    # so that no report repeats it.
+    merged.update(run_concurrently(spark, {n: merged[n].checkpoint for n in RC.HISTORY_SETS}))
+    unmatched = SE.unmatched_status_histories(histories, tables["claim"], tables["application"])
+    return RC.reconcile_reports(tables, merged, histories, unmatched)
 
 
 # --- streaming ----------------------------------------------------------------------

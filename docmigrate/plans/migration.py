@@ -151,7 +151,7 @@ def run_migration(
     # published for review.
     loaded = {name: read_collection(spark, os.path.join(target_dir, name), fmt=fmt) for name in merged}
     observed["report_mismatches"] = Observation("report-mismatches")
-    mismatches = reconcile_reports(tables, loaded).observe(
+    mismatches = reconcile_reports(tables, loaded, histories, unmatched).observe(
         observed["report_mismatches"], F.count(F.lit(1)).alias("documents")
     )
     publish_documents(mismatches, os.path.join(target_dir, "report_mismatches"))

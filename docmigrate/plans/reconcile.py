@@ -9,6 +9,8 @@ differ, null-safely.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, TimestampType
@@ -89,8 +91,49 @@ def comms_as_source(comms_docs: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_reports(tables: dict[str, DataFrame], collections: dict[str, DataFrame]) -> DataFrame:
-    """Every mismatching metric: (report, group, metric, source_value, target_value)."""
+# Metrics that one side does not carry, left out of the comparison: new-world
+# application documents have no ``claimed`` flag.
+NOT_COMPARABLE = [("application_metrics", "EE", "claimed")]
+
+HISTORY_SETS = ("claims", "applications", "owapplications")
+
+
+def history_totals(histories: DataFrame) -> DataFrame:
+    """One row: histories holding at least one entry, and all their entries."""
+    entries = F.json_array_length(F.col("statusHistory"))
+    return histories.agg(
+        F.count_if(entries > 0).alias("histories"),
+        F.coalesce(F.sum(entries), F.lit(0)).cast("long").alias("entries"),
+    )
+
+
+def merged_histories(collections: dict[str, DataFrame], unmatched: DataFrame) -> DataFrame:
+    """Every history on the target side: attached to a document, or unmatched."""
+    parts = [collections[n].select("statusHistory") for n in HISTORY_SETS]
+    parts.append(unmatched.select("statusHistory"))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def reconcile_reports(
+    tables: dict[str, DataFrame],
+    collections: dict[str, DataFrame],
+    histories: DataFrame | None = None,
+    unmatched: DataFrame | None = None,
+    reports: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every mismatching metric: (report, group, metric, source_value, target_value).
+
+    ``reports`` names the reports to compare (all of them by default).
+
+    With ``histories`` (the event-log histories) and ``unmatched`` (those no
+    parent took), the ``status_histories`` report also checks the merge: the
+    histories and entries attached to claims and applications plus the
+    unmatched ones must equal those read from the log, so an entry lost or
+    attached twice shows as a mismatch.
+    """
     t, c = tables, collections
     groups = {"application_metrics": ["type"], "herds_per_species": ["species"]}
     sides = {
@@ -110,6 +153,14 @@ def reconcile_reports(tables: dict[str, DataFrame], collections: dict[str, DataF
         ("comms_metrics", "source"): lambda: RP.comms_metrics(t["message_log"]),
         ("comms_metrics", "target"): lambda: RP.comms_metrics(comms_as_source(c["commsrequests"])),
     }
+    if histories is not None and unmatched is not None:
+        sides[("status_histories", "source")] = lambda: history_totals(histories)
+        sides[("status_histories", "target")] = lambda: history_totals(merged_histories(c, unmatched))
+    if reports is not None:
+        unknown = set(reports) - {r for r, _ in sides}
+        if unknown:
+            raise ValueError(f"unknown or unavailable reports: {sorted(unknown)}")
+        sides = {k: v for k, v in sides.items() if k[0] in reports}
     # Exact checksums sort and stage their input while the report is built;
     # building the reports side by side lets those jobs share the executors.
     built = run_concurrently(t["claim"].sparkSession, sides)
@@ -121,4 +172,8 @@ def reconcile_reports(tables: dict[str, DataFrame], collections: dict[str, DataF
             long_form(built[(report, "target")], report, cols),
         )
         result = diff if result is None else result.unionByName(diff)
+    for report, group, metric in NOT_COMPARABLE:
+        result = result.where(
+            ~((F.col("report") == report) & (F.col("group") == group) & (F.col("metric") == metric))
+        )
     return result

@@ -1,9 +1,12 @@
 """Reconciliation names the metric that an injected fault changes."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from docmigrate.plans import migration as MG
 from docmigrate.plans import reconcile as RC
+from docmigrate.plans import status_events as SE
+from docmigrate.sources.events import read_status_event_table
 
 
 def mismatches(tables, collections, report):
@@ -32,3 +35,44 @@ def test_faults_in_target_documents_are_named(spark, sf_mid):
         collections["commsrequests"].where(F.col("legacyId") == 3)
     )
     assert "total_rows" in mismatches(tables, repeated, "comms_metrics")
+
+
+def test_history_merge_is_checked_against_the_log(spark, sf_small):
+    tables = MG.read_sources(spark, sf_small)
+    histories = SE.status_histories(read_status_event_table(spark, sf_small))
+    merged = MG.merge_status_history(MG.export_collections(tables), histories)
+    unmatched = SE.unmatched_status_histories(histories, tables["claim"], tables["application"])
+
+    def history_mismatches(collections, unmatched_set):
+        rows = RC.reconcile_reports(
+            tables, collections, histories, unmatched_set, reports=["status_histories"]
+        )
+        return {r.metric for r in rows.where(F.col("report") == "status_histories").collect()}
+
+    assert history_mismatches(merged, unmatched) == set()
+
+    # One attached history goes missing from the claims.
+    owner = merged["claims"].where(F.json_array_length("statusHistory") > 0).select("reference").first()
+    assert owner is not None
+    lost = dict(merged)
+    lost["claims"] = merged["claims"].withColumn(
+        "statusHistory",
+        F.when(F.col("reference") == owner.reference, F.lit("[]")).otherwise(F.col("statusHistory")),
+    )
+    assert history_mismatches(lost, unmatched) == {"histories", "entries"}
+
+    # An unmatched history counted twice.
+    twice = unmatched.unionByName(unmatched.where(F.json_array_length("statusHistory") > 0).limit(1))
+    assert "entries" in history_mismatches(merged, twice)
+
+
+def test_new_world_claimed_flag_is_not_compared(spark, sf_mid):
+    tables = MG.read_sources(spark, sf_mid)
+    rows = RC.reconcile_reports(tables, MG.export_collections(tables), reports=["application_metrics"])
+    assert rows.where((F.col("group") == "EE") & (F.col("metric") == "claimed")).count() == 0
+
+
+def test_unknown_reports_are_refused(spark, sf_small):
+    tables = MG.read_sources(spark, sf_small)
+    with pytest.raises(ValueError, match="status_histories"):
+        RC.reconcile_reports(tables, MG.export_collections(tables), reports=["status_histories"])
