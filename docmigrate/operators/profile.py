@@ -73,10 +73,15 @@ def ordered_md5(df: DataFrame, text: Column, order_by: Sequence[Column], name: s
         # workers by value, with no import of this package needed there.
         digest = hashlib.md5()
         first = True
+        last_part = -1
         for batch in batches:
             values = batch["_text"].tolist()
             if not values:
                 continue
+            parts = batch["_part"]
+            if parts.iloc[0] < last_part or not parts.is_monotonic_increasing:
+                raise RuntimeError("sorted partitions reached the checksum out of order")
+            last_part = int(parts.iloc[-1])
             joined = "|".join(values)
             digest.update((joined if first else "|" + joined).encode("utf-8"))
             first = False
@@ -85,10 +90,11 @@ def ordered_md5(df: DataFrame, text: Column, order_by: Sequence[Column], name: s
     values = df.select(*[c.alias(f"_k{i}") for i, c in enumerate(order_by)], text.alias("_text"))
     ordered = values.where(F.col("_text").isNotNull()).orderBy(
         *[F.col(f"_k{i}").asc_nulls_last() for i in range(len(order_by))]
-    ).select("_text")
+    ).select(F.spark_partition_id().alias("_part"), "_text")
     # Sort in parallel and keep the result in the shared checkpoint folder;
     # only the hashing pass then runs in one task, reading the sorted
-    # partitions in order.
+    # partitions in order. Each row keeps the index of its sorted partition
+    # so the hashing task can prove that order instead of assuming it.
     ensure_checkpoint_dir(df.sparkSession)
     sorted_text = ordered.checkpoint(eager=True)
     digests = sorted_text.coalesce(1).mapInPandas(md5_of_stream, "_md5 string")
