@@ -37,9 +37,11 @@ def test_faults_in_target_documents_are_named(spark, sf_mid):
     assert "total_rows" in mismatches(tables, repeated, "comms_metrics")
 
 
-def test_history_merge_is_checked_against_the_log(spark, sf_small):
-    tables = MG.read_sources(spark, sf_small)
-    histories = SE.status_histories(read_status_event_table(spark, sf_small))
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_history_merge_is_checked_against_the_log(spark, request, which):
+    source = request.getfixturevalue(which)
+    tables = MG.read_sources(spark, source)
+    histories = SE.status_histories(read_status_event_table(spark, source))
     merged = MG.merge_status_history(MG.export_collections(tables), histories)
     unmatched = SE.unmatched_status_histories(histories, tables["claim"], tables["application"])
 
