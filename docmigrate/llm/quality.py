@@ -137,7 +137,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     parts = rows.mapInArrow(equations, "total binary").repartition(SUMS).mapInArrow(added, "total binary")
     total = sum(_sums(r["total"] for r in parts.collect()))
-    inverse = np.linalg.inv(total[:, :-1] + RIDGE * np.eye(FEATURES))
+    # The product comes first on purpose: OpenBLAS can hang if its first call
+    # after a fork, such as the one that started the JVM, is a factorization.
+    inverse = np.linalg.inv(np.eye(FEATURES) @ total[:, :-1] + RIDGE * np.eye(FEATURES))
     weights = inverse @ total[:, -1]
 
     def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
