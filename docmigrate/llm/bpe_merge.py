@@ -23,7 +23,9 @@ from docmigrate.llm.common import map_texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words whose tokens a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+# Texts whose words are merged together.
+ROWS = 4096
 NONE = np.iinfo(np.int32).max
 
 
@@ -164,7 +166,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, keep: Iterable[str] = ("doc_
         encoder = TextEncoder(merge_table(rank_file), pattern)
         return lambda texts: [pa.array(encoder.encode([(t or b"").decode() for t in texts]), pa.binary())]
 
-    return map_texts(docs, list(keep), "ids binary", compute)
+    return map_texts(docs, list(keep), "ids binary", compute, ROWS)
 
 
 def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:

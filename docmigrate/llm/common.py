@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from docmigrate.session import scratch_path
 
 
+# Texts that a task turns into Python objects at once.
+ROWS = 1024
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
@@ -28,24 +32,33 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def sliced(batches: Iterable[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows`` rows, to bound what a task holds as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(
-    df: DataFrame, keep: list[str], schema: str, compute: Callable[[], Callable[[list[bytes]], Iterable[pa.Array]]]
+    df: DataFrame,
+    keep: list[str],
+    schema: str,
+    compute: Callable[[], Callable[[list[bytes]], Iterable[pa.Array]]],
+    rows: int = ROWS,
 ) -> DataFrame:
     """Columns ``keep`` plus those that ``compute`` makes from the texts as UTF-8 bytes.
 
-    ``compute`` runs once per task and returns the function for one Arrow
-    batch, so a task can hold a cache. A null text is passed on as None.
+    ``compute`` runs once per task and returns the function for up to ``rows``
+    texts, so a task can hold a cache. A null text is passed on as None.
     """
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema]
     source = df.select(*keep, F.col("text").cast("binary").alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         on_batch = compute()
-        for batch in batches:
-            made = on_batch(batch.column(len(keep)).to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(keep)], *made], names=[*keep, *names]
-            )
+        for part in sliced(batches, rows):
+            made = on_batch(part.column(len(keep)).to_pylist())
+            yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *made], names=[*keep, *names])
 
     names = [part.split()[0] for part in schema.split(",")]
     return source.mapInArrow(run, ", ".join([*fields, schema]))

@@ -109,7 +109,7 @@ def document_token_records(spark: SparkSession, folder: str, tokenizers: str | N
     """Place and checksum of every document's tokens in binary record files, as read back from them."""
     target = scratch_path(spark, "token-records")
     write_token_records(read_documents(spark, folder), tokenizer_file(WORD_TOKENIZER, tokenizers).decode(), END_ID, target)
-    records = read_token_records(spark, target).join(file_starts(spark, target), "file")
-    return records.select(
-        "doc_id", (F.col("tokens_before") + F.col("first_token")).alias("start"), "n_tokens", F.crc32("ids").alias("ids_crc32")
+    records = read_token_records(spark, target).select("file", "doc_id", "first_token", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return records.join(file_starts(spark, target), "file").select(
+        "doc_id", (F.col("tokens_before") + F.col("first_token")).alias("start"), "n_tokens", "ids_crc32"
     )

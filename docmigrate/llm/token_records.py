@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docmigrate.llm.common import map_texts, total_bytes
+from docmigrate.llm.common import sliced, total_bytes
 from docmigrate.llm.word_tokens import WordEncoder
 
 # Bytes of text that go to one file.
@@ -75,25 +75,21 @@ def write_token_records(docs: DataFrame, tokenizer_json: str, end_id: int, folde
     that repeat an id are sorted by text.
     """
 
-    def compute():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_json)
         end, wide = np.array([end_id], encoder.dtype).tobytes(), encoder.dtype.itemsize == 4
-        return lambda texts: [pa.array([t + end for t in encoder.encode([(t or b"").decode() for t in texts])], pa.binary()), pa.array([wide] * len(texts))]
+        for part in sliced(batches):
+            tokens = encoder.encode([(t or b"").decode() for t in part.column(1).to_pylist()])
+            made = [frame(i, t + end, wide)[:-1] for i, t in zip(part.column(0).to_pylist(), tokens)]
+            yield pa.record_batch([pa.array(made, pa.binary())], ["value"])
 
     files = total_bytes(docs) // FILE_BYTES + 1
     ordered = docs.select("doc_id", "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
-    _framed(map_texts(ordered, ["doc_id"], "tokens binary, wide boolean", compute)).write.option("lineSep", "\n").text(f"{folder}/records")
-    read_token_records(docs.sparkSession, folder).select("file", "offset", "length", "doc_id", "first_token", "n_tokens").write.parquet(f"{folder}/index")
-
-
-def _framed(rows: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [frame(*row)[:-1] for row in zip(*(c.to_pylist() for c in batch.columns))]
-            yield pa.record_batch([pa.array(made, pa.binary())], ["value"])
-
+    records = ordered.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "value binary")
     # A cast keeps the bytes; the text writer adds the line feed.
-    return rows.mapInArrow(run, "value binary").select(F.col("value").cast("string"))
+    records.select(F.col("value").cast("string")).write.option("lineSep", "\n").text(f"{folder}/records")
+    index = read_token_records(docs.sparkSession, folder).select("file", "offset", "length", "doc_id", "first_token", "n_tokens")
+    index.write.parquet(f"{folder}/index")
 
 
 def read_token_records(spark: SparkSession, folder: str, picks: DataFrame | None = None) -> DataFrame:
