@@ -35,6 +35,8 @@ def seen_digests(spark: SparkSession, folder: str) -> DataFrame:
     for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
         session.conf.set(name, spark.conf.get(name))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Without it each partition's store sets aside megabytes of disk for its logs.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     arrivals = session.readStream.schema("digest string, doc_id bigint, file string").parquet(f"{folder}/arrivals")
     state = arrivals.groupBy("digest").agg(
         F.max(F.struct("doc_id", "file")).alias("kept"), F.count("*").alias("copies")
