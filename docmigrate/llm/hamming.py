@@ -74,7 +74,7 @@ def plan_parts(sample: np.ndarray, rows: int, distance: int) -> list[Part]:
     """The grouping and thresholds of least estimated work for ``rows`` fingerprints."""
     matrix = np.unpackbits(sample.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     plans = []
-    for count in range(2, distance + 2):
+    for count in range(min(2, distance + 1), distance + 2):
         groups, costs = group_bits(matrix, count), []
         for bits in groups:
             masked = sample & np.uint64(sum(1 << b for b in bits))
