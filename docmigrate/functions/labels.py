@@ -55,7 +55,7 @@ def integral_json_number(value: Column) -> Column:
     Text such as "5", fractions such as 5.5, booleans and JSON null give null;
     5.0 gives 5.
     """
-    as_dec = F.try_variant_get(value, "$", "decimal(38,9)")
+    as_dec = F.try_variant_get(value, "$", "decimal(38,28)")
     whole = (json_type(value) == F.lit("number")) & (as_dec == F.floor(as_dec))
     in_range = as_dec.between(F.lit(-2147483648), F.lit(2147483647))
     return F.when(whole & in_range, as_dec.cast("int"))

@@ -29,8 +29,13 @@ OBJECT_MAP = "map<string,variant>"
 
 
 def parse(text: Column) -> Column:
-    """JSON text -> Variant; null for null, empty or malformed text."""
-    return F.try_parse_json(text)
+    """JSON text -> Variant; null for null, empty or malformed text.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array: anything after the value then makes it malformed.
+    """
+    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
 
 
 def to_text(value: Column) -> Column:

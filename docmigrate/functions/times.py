@@ -18,25 +18,31 @@ UTC_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 # with milliseconds, independent of spark.sql.session.timeZone.
 JSON_TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": UTC_MILLIS_FORMAT}
 
-_ISO_SHAPE = (
-    r"^\d{4}-\d{2}-\d{2}"
-    r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?"
-    r"(Z|z|[+-]\d{2}:?\d{2})?$"
+_FULL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# Date, hours, minutes, seconds with fraction, offset hours (or Z) and offset minutes.
+_LOOSE = (
+    r"^(\d{4}-\d{2}-\d{2})"
+    r"(?:T(\d{2})(?::(\d{2})(?::(\d{2}(?:\.\d{1,9})?))?)?)?"
+    r"(?:([Zz]|[+-]\d{2})(?::?(\d{2}))?)?$"
 )
-_HAS_TIME = r"T\d{2}:\d{2}"
-_HAS_OFFSET = r"(Z|z|[+-]\d{2}:?\d{2})$"
 
 
 def parse_iso_instant(text: Column) -> Column:
     """ISO text -> TimestampType; no offset means UTC, a date means midnight UTC."""
     trimmed = F.trim(text)
-    with_time = F.when(
-        trimmed.rlike(_HAS_TIME), trimmed
-    ).otherwise(F.concat(trimmed, F.lit("T00:00:00")))
-    with_offset = F.when(
-        with_time.rlike(_HAS_OFFSET), with_time
-    ).otherwise(F.concat(with_time, F.lit("Z")))
-    return F.when(trimmed.rlike(_ISO_SHAPE), F.try_to_timestamp(with_offset))
+
+    def part(number: int, missing: str) -> Column:
+        found = F.regexp_extract(trimmed, _LOOSE, number)
+        return F.when(found == "", F.lit(missing)).otherwise(found)
+
+    offset = F.upper(part(5, "Z"))
+    completed = F.concat(
+        part(1, ""), F.lit("T"), part(2, "00"), F.lit(":"), part(3, "00"), F.lit(":"), part(4, "00"),
+        F.when(offset == "Z", "Z").otherwise(F.concat(offset, F.lit(":"), part(6, "00"))),
+    )
+    return F.when(trimmed.rlike(_FULL), F.try_to_timestamp(trimmed)).when(
+        trimmed.rlike(_LOOSE), F.try_to_timestamp(completed)
+    )
 
 
 def utc_millis_text(ts: Column) -> Column:
@@ -48,8 +54,3 @@ def utc_millis_text(ts: Column) -> Column:
 def epoch_millis_decimal(ts: Column) -> Column:
     """Epoch milliseconds (fraction truncated) as an exact decimal for averaging."""
     return F.unix_millis(ts).cast("decimal(28,0)")
-
-
-def mean_epoch_millis(ts: Column) -> Column:
-    """Exact mean of epoch milliseconds as a double; null when there are no values."""
-    return F.avg(epoch_millis_decimal(ts)).cast("double")

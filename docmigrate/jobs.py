@@ -28,6 +28,10 @@ def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_status_event_table(spark, source_dir)
 
 
+def _parents(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return SE.parent_frames(read_table(spark, source_dir, "claim"), read_table(spark, source_dir, "application"))
+
+
 def _histories(spark: SparkSession, source_dir: str) -> DataFrame:
     return SE.status_histories(_events(spark, source_dir))
 
@@ -88,12 +92,12 @@ def unmatched_status_histories(spark: SparkSession, source_dir: str) -> DataFram
 
 def status_history_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parents left without history per dataset, and unmatched history keys."""
-    claim = read_table(spark, source_dir, "claim")
-    application = read_table(spark, source_dir, "application")
-    histories = _histories(spark, source_dir)
-    attached = SE.attach_status_history(histories, SE.parent_frames(claim, application))
-    unmatched = SE.unmatched_status_histories(histories, claim, application)
-    return SE.status_history_coverage(attached, histories, unmatched)
+    return SE.status_history_coverage(_events(spark, source_dir), _parents(spark, source_dir))
+
+
+def status_history_owners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which dataset and parent received each status history."""
+    return SE.status_history_owners(_events(spark, source_dir), _parents(spark, source_dir))
 
 
 # --- exports --------------------------------------------------------------------
@@ -357,7 +361,7 @@ def stream_status_histories(spark: SparkSession, source_dir: str, state_dir: str
     folder resumes from the last processed file.
     """
     state = state_dir or scratch_path(spark, "status-stream")
-    query = ST.start_status_history_stream(spark, source_dir, state, file_glob="status_event*.parquet")
+    query = ST.start_status_history_stream(spark, f"{source_dir}/status_event*.parquet", state)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError("the status-history stream failed") from None
@@ -372,3 +376,29 @@ def application_payload_profile(spark: SparkSession, source_dir: str) -> DataFra
 def claim_payload_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per claim type: missing fields, payload nullability and key statistics."""
     return RP.claim_payload_profile(read_table(spark, source_dir, "claim"))
+
+
+def embedded_record_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child records of the source tables against those embedded in the migrated documents."""
+    tables = MG.read_sources(spark, source_dir)
+    return RC.embedded_record_balance(tables, MG.export_collections(tables))
+
+
+def document_log_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The document-generation log as documents."""
+    return EX.document_log_documents(read_table(spark, source_dir, "document_log"))
+
+
+def message_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generated messages as documents, in creation order."""
+    return EX.message_documents(read_table(spark, source_dir, "message_generate"))
+
+
+def document_log_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals, time profiles and checksums of the document-generation log."""
+    return RP.document_log_metrics(read_table(spark, source_dir, "document_log"))
+
+
+def message_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals, time profiles and checksums of the generated messages."""
+    return RP.message_metrics(read_table(spark, source_dir, "message_generate"))

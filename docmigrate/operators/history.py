@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docmigrate.functions import payload as P
@@ -55,7 +55,7 @@ def type_events(raw: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("PartitionKey").isNull(), F.lit(MISSING_KEY))
         .when(
-            F.col("Payload").isNull() | (F.trim(F.col("Payload")) == F.lit("")),
+            F.col("Payload").isNull() | F.col("Payload").rlike(r"^\s*$"),
             F.lit(MISSING_PAYLOAD),
         )
         .when(F.col("_payload").isNull(), F.lit(INVALID_JSON))
@@ -112,33 +112,30 @@ def history_entry(events: DataFrame) -> Column:
     )
 
 
-def build_histories(
-    events: DataFrame,
-    order_by: str = "seq",
-    chunk_lines: int = DEFAULT_CHUNK_LINES,
-) -> DataFrame:
-    """One row per reference of a usable event: (reference, statusHistory).
+def history_entries(events: DataFrame) -> DataFrame:
+    """(reference, seq, entry) of every usable event; ``entry`` is null unless the event succeeded."""
+    entry = F.when(is_success(F.col("status")), history_entry(events))
+    return events.select("reference", "seq", entry.alias("entry"))
 
-    ``statusHistory`` is a JSON array of the successful entries ordered by
-    ``order_by`` (a long), ``[]`` when none succeeded.
-    """
-    entries = events.select(
-        "reference",
-        F.col(order_by).alias("_order"),
-        is_success(F.col("status")).alias("_ok"),
-        history_entry(events).alias("_entry"),
-    )
+
+def build_histories(events: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """One row per reference of a usable event: (reference, statusHistory)."""
+    return join_entries(history_entries(events), chunk_lines)
+
+
+def join_entries(entries: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Histories from ``history_entries``: a JSON array of the entries by ``seq``, ``[]`` when there is none."""
     blocks = (
-        entries.groupBy("reference", F.floor(F.col("_order") / chunk_lines).alias("_block"))
+        entries.groupBy("reference", F.floor(F.col("seq") / chunk_lines).alias("_block"))
         .agg(
             F.sort_array(
-                F.collect_list(F.when(F.col("_ok"), F.struct("_order", "_entry")))
+                F.collect_list(F.when(F.col("entry").isNotNull(), F.struct("seq", "entry")))
             ).alias("_items")
         )
         .select(
             "reference",
             "_block",
-            F.array_join(F.transform("_items", lambda x: x["_entry"]), ",").alias("_text"),
+            F.array_join(F.transform("_items", lambda x: x["entry"]), ",").alias("_text"),
         )
     )
     return blocks.groupBy("reference").agg(
@@ -186,15 +183,25 @@ def attach_histories(
     replaced. Owners are found with a partial aggregation (no per-key window),
     and only the owner row is joined to the history text.
     """
-    ranked = parents.drop("statusHistory").withColumn("_rank", rank)
+    ranked = parents.drop("statusHistory").withColumn("_rank", rank).withColumn("_copy", _copy_number(key))
     owners = ranked.groupBy(key).agg(F.min("_rank").alias("_rank"))
     owned = owners.join(histories.select(key, "statusHistory"), key, "inner")
     return ranked.join(owned, [key, "_rank"], "left").select(
-        *[c for c in parents.columns if c != "statusHistory"],
-        F.coalesce(F.col("statusHistory"), F.lit("[]")).alias("statusHistory"),
+        *[c for c in parents.columns if c != "statusHistory"], received_history()
     )
 
 
+def _copy_number(key: str) -> Column:
+    """1 for one of the rows that are equal in every column, which share a rank."""
+    return F.row_number().over(Window.partitionBy(key, "_rank").orderBy(key))
+
+
+def received_history() -> Column:
+    """The joined history for the first of equal rows, ``[]`` for all that receive none."""
+    own = F.when(F.col("_copy") == 1, F.col("statusHistory"))
+    return F.coalesce(own, F.lit("[]")).alias("statusHistory")
+
+
 def unmatched_histories(
     histories: DataFrame, parent_keys: DataFrame, known_deleted: DataFrame | None = None,
     key: str = "reference",
@@ -249,7 +256,7 @@ def attach_to_documents(
         cols = [c for c in df.columns if c != "statusHistory"]
         ranked[name] = df.drop("statusHistory").withColumn(
             "_rank", owner_rank(F.lit(priority), F.col("createdAt"), cols)
-        )
+        ).withColumn("_copy", _copy_number(key))
     keys = None
     for df in ranked.values():
         part = df.select(key, "_rank")
@@ -260,8 +267,8 @@ def attach_to_documents(
     for name, df in ranked.items():
         joined = df.join(owned, [key, "_rank"], "left")
         result[name] = joined.select(
-            *[c for c in df.columns if c != "_rank"],
-            F.coalesce(F.col("statusHistory"), F.lit("[]")).alias("statusHistory"),
+            *[c for c in df.columns if c not in ("_rank", "_copy")],
+            received_history(),
             F.lit(True).alias("migratedRecord"),
         )
     return result

@@ -10,8 +10,9 @@ differ, null-safely.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, TimestampType
 
@@ -177,3 +178,51 @@ def reconcile_reports(
             ~((F.col("report") == report) & (F.col("group") == group) & (F.col("metric") == metric))
         )
     return result
+
+
+def embedded_record_balance(tables: dict[str, DataFrame], collections: dict[str, DataFrame]) -> DataFrame:
+    """Child rows of each source table, and how many of them the documents carry.
+
+    Returns (source, source_rows, embedded, carried, lost): ``embedded`` counts
+    a record once for each document that holds it, ``carried`` the source rows
+    found in any. Records are told by id, herds by id and version. An
+    old-world application's updates may come from either update table.
+    """
+    both = ["applications", "owapplications"]
+    places = [
+        ("flag", "flags", both),
+        ("application_update_history", "updateHistory", both),
+        ("claim_update_history", "updateHistory", ["claims", "owapplications"]),
+        ("contact_history", "contactHistory", both),
+        ("application_redact", "redactionHistory", both),
+        ("herd", "herd", ["claims"]),
+    ]
+    held, rows = [], []
+    for source, member, names in places:
+        one = member in ("redactionHistory", "herd")
+        record = "struct<id: string, version: string>"
+        for name in names:
+            parsed = F.from_json(F.col(member), record if one else f"array<{record}>")
+            records = F.array(parsed) if one else F.array_distinct(parsed)
+            found = collections[name].select(F.explode(records).alias("r")).where("r.id is not null")
+            held.append(found.select(F.lit(source).alias("source"), "r.id", _version(source, F.col("r.version"))))
+        version = F.col("version") if source == "herd" else F.lit(None)
+        rows.append(tables[source].select(F.lit(source).alias("source"), F.col("id").cast("string").alias("id"), _version(source, version)))
+    keys = ["source", "id", "version"]
+    held = reduce(DataFrame.unionByName, held).groupBy(*keys).agg(F.count("*").alias("held"))
+    rows = reduce(DataFrame.unionByName, rows).groupBy(*keys).agg(F.count("*").alias("rows"))
+    sums = rows.join(held, keys, "left").groupBy("source").agg(
+        F.sum("rows").alias("source_rows"),
+        F.coalesce(F.sum("held"), F.lit(0)).alias("embedded"),
+        F.coalesce(F.sum(F.when(F.col("held") > 0, F.col("rows"))), F.lit(0)).alias("carried"),
+    )
+    names = tables["flag"].sparkSession.createDataFrame([(p[0],) for p in places], "source string")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("source_rows", "embedded", "carried")]
+    return names.join(sums, "source", "left").select("source", *counts).withColumn(
+        "lost", F.col("source_rows") - F.col("carried")
+    )
+
+
+def _version(source: str, version: Column) -> Column:
+    """Herd versions as text; other records have none."""
+    return (F.coalesce(version.cast("string"), F.lit("")) if source == "herd" else F.lit("")).alias("version")

@@ -146,6 +146,21 @@ def parent_frames(claim: DataFrame, application: DataFrame) -> dict[str, DataFra
     }
 
 
+def ranked_parents(parents: dict[str, DataFrame]) -> DataFrame:
+    """All parents with the ``rank`` by which histories go to them, lowest first."""
+    frames = [
+        parents[dataset].select(
+            F.lit(dataset).alias("dataset"),
+            "reference",
+            "createdAt",
+            "createdBy",
+            H.owner_rank(F.lit(priority), F.col("createdAt"), parents[dataset].columns).alias("rank"),
+        )
+        for dataset, priority in DATASET_PRIORITY
+    ]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
 def attach_status_history(
     histories: DataFrame, parents: dict[str, DataFrame]
 ) -> DataFrame:
@@ -155,28 +170,7 @@ def attach_status_history(
     new-world, then old-world applications; within a dataset the earliest
     ``createdAt`` (ties broken by the rest of the row).
     """
-    frames = []
-    for dataset, priority in DATASET_PRIORITY:
-        df = parents[dataset]
-        frames.append(
-            df.select(
-                F.lit(dataset).alias("dataset"),
-                F.lit(priority).alias("_priority"),
-                "reference",
-                "createdAt",
-                F.xxhash64(*[F.col(c) for c in df.columns]).alias("_h1"),
-                F.hash(*[F.col(c) for c in df.columns]).alias("_h2"),
-            )
-        )
-    union = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    rank = F.struct(
-        F.col("_priority").alias("p"),
-        F.col("createdAt").isNull().alias("n"),
-        F.col("createdAt").alias("t"),
-        F.col("_h1").alias("h1"),
-        F.col("_h2").alias("h2"),
-    )
-    attached = H.attach_histories(union, histories, rank)
+    attached = H.attach_histories(ranked_parents(parents), histories, F.col("rank"))
     return attached.select("dataset", "reference", "createdAt", "statusHistory")
 
 
@@ -197,28 +191,42 @@ def unmatched_status_histories(
     return H.unmatched_histories(histories, parent_references(claim, application), deleted)
 
 
-def status_history_coverage(
-    attached: DataFrame, histories: DataFrame, unmatched: DataFrame
-) -> DataFrame:
-    """Per dataset: parents and those left with []; plus the unmatched keys row."""
-    per_dataset = attached.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("statusHistory") == F.lit("[]")).alias("empty"),
-    )
-    names = attached.sparkSession.createDataFrame(
-        [(d,) for d, _ in DATASET_PRIORITY], "dataset string"
-    )
-    datasets = names.join(per_dataset, "dataset", "left").select(
-        "dataset",
-        F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total"),
-        F.coalesce(F.col("empty"), F.lit(0)).cast("long").alias("empty"),
+def history_parents(raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """One row per reference of the event log or of a parent, without building any history text.
+
+    ``entries`` is the length of its history, null if the log doesn't have the
+    reference; ``parents`` has the number of parents by dataset and ``owner``
+    the one that receives the history, both null without a parent.
+    """
+    entries = ingest_status_events(raw).groupBy("reference").agg(F.count_if(H.is_success(F.col("status"))).alias("entries"))
+    union = ranked_parents(parents)
+    counts = [F.count_if(F.col("dataset") == d).alias(d) for d, _ in DATASET_PRIORITY]
+    found = union.groupBy("reference").agg(
+        F.min(F.struct("rank", "dataset", "createdAt", "createdBy")).alias("owner"), *counts
     )
-    counts = histories.select(F.lit(1).alias("_key"), F.lit(0).alias("_lost")).unionByName(
-        unmatched.select(F.lit(0).alias("_key"), F.lit(1).alias("_lost"))
+    return entries.join(found, "reference", "full_outer")
+
+
+def status_history_owners(raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Which parent received each history: (reference, dataset, createdAt, createdBy, passed_over, entries)."""
+    others = sum((F.col(d) for d, _ in DATASET_PRIORITY), F.lit(-1))
+    return history_parents(raw, parents).where("entries is not null").select(
+        "reference", "owner.dataset", "owner.createdAt", "owner.createdBy",
+        F.coalesce(others, F.lit(0)).cast("long").alias("passed_over"), "entries",
     )
-    unmatched_row = counts.agg(
+
+
+def status_history_coverage(raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Per dataset: parents and those left with []; plus the log's references and those without a parent."""
+    found = history_parents(raw, parents)
+    sums = []
+    for dataset, _ in DATASET_PRIORITY:
+        total = F.coalesce(F.sum(dataset), F.lit(0))
+        filled = F.count_if((F.col("owner.dataset") == dataset) & (F.col("entries") > 0))
+        sums.append(F.struct(F.lit(dataset).alias("dataset"), total.alias("total"), (total - filled).alias("empty")))
+    sums.append(F.struct(
         F.lit("unmatched").alias("dataset"),
-        F.coalesce(F.sum("_key"), F.lit(0)).cast("long").alias("total"),
-        F.coalesce(F.sum("_lost"), F.lit(0)).cast("long").alias("empty"),
-    )
-    return datasets.unionByName(unmatched_row)
+        F.count("entries").alias("total"),
+        F.count_if(F.col("entries").isNotNull() & F.col("owner").isNull()).alias("empty"),
+    ))
+    return found.agg(F.array(*sums).alias("rows")).selectExpr("inline(rows)")

@@ -1,71 +1,41 @@
 """Incremental status histories from a growing event log (Structured Streaming).
 
 New event-log files (Parquet, in table form with ``line_no``) are picked up
-as they arrive. Each micro-batch
-
-1. types its rows and stores usable events and quarantined rows in folders
-   named by the batch id -- a batch replayed after a failure overwrites its
-   own folders, so no event is lost or counted twice;
-2. rebuilds the histories of only the references the batch touched, from
-   all stored events of those references, and stores them under the batch id.
-
-The current histories are, per reference, the rebuild of the latest batch
-that touched it. Progress lives in the checkpoint folder, so a stopped
-stream resumes where it left off.
+as they arrive. Each micro-batch types its rows and
+stores their history entries and the quarantined rows in folders named by the
+batch id: a batch replayed after a failure overwrites its own folders, so no
+event is lost or counted twice, and its work depends on its own rows alone.
+Histories are put together from the stored entries when they are read.
+
+Progress lives in the checkpoint folder, so a stopped stream resumes where it
+left off.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docmigrate.operators import history as H
 from docmigrate.sources.tables import schema_of
 
-EVENTS = "events"
+ENTRIES = "entries"
 REJECTS = "rejects"
-HISTORIES = "histories"
 CHECKPOINT = "checkpoint"
 
 
-# Stored events are partitioned by a hash bucket of their reference, so a
-# batch re-reads only the buckets its references fall into.
-REFERENCE_BUCKETS = 256
-
-
-def reference_bucket(reference):
-    return F.pmod(F.xxhash64(reference), F.lit(REFERENCE_BUCKETS)).cast("int")
-
-
-def _batch_writer(state_dir: str, chunk_lines: int):
+def _batch_writer(state_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         typed = H.type_events(batch).persist()
         try:
-            usable = H.usable_events(typed).withColumn("bucket", reference_bucket(F.col("reference")))
-            usable.write.mode("overwrite").partitionBy("bucket").parquet(
-                os.path.join(state_dir, EVENTS, f"batch={batch_id}")
-            )
-            H.rejected_events(typed).write.mode("overwrite").parquet(
-                os.path.join(state_dir, REJECTS, f"batch={batch_id}")
-            )
-            touched = usable.select("reference", "bucket").distinct()
-            # At most REFERENCE_BUCKETS small ints reach the driver.
-            buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-            if not buckets:
-                return
-            stored = (
-                spark.read.parquet(os.path.join(state_dir, EVENTS))
-                .where(F.col("bucket").isin(buckets))
-                .drop("batch")
-            )
-            affected = stored.join(touched, ["reference", "bucket"], "left_semi").drop("bucket")
-            H.build_histories(affected, chunk_lines=chunk_lines).write.mode("overwrite").parquet(
-                os.path.join(state_dir, HISTORIES, f"batch={batch_id}")
-            )
+            for name, rows in (
+                (ENTRIES, H.history_entries(H.usable_events(typed))),
+                (REJECTS, H.rejected_events(typed)),
+            ):
+                rows.write.mode("overwrite").parquet(os.path.join(state_dir, name, f"batch={batch_id}"))
         finally:
             typed.unpersist()
 
@@ -74,42 +44,43 @@ def _batch_writer(state_dir: str, chunk_lines: int):
 
 def start_status_history_stream(
     spark: SparkSession,
-    events_dir: str,
+    events_path: str,
     state_dir: str,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    chunk_lines: int = H.DEFAULT_CHUNK_LINES,
 ) -> StreamingQuery:
-    """Start the incremental merge over the event-log files in ``events_dir``.
+    """Start the incremental merge over the event-log files at ``events_path``.
 
-    Files whose names match ``file_glob`` are processed in arrival order.
+    The path may be a folder or a pattern that matches files or folders of
+    files, which are processed in arrival order.
 
     ``state_dir`` (a folder the stream owns) keeps stored events, histories
     and the checkpoint. With ``available_now`` the stream processes what is
     there and stops; otherwise it keeps running.
     """
-    reader = spark.readStream.schema(schema_of("status_event")).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema_of("status_event"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.parquet(events_dir)
-    writer = events.writeStream.foreachBatch(_batch_writer(state_dir, chunk_lines)).option(
+    events = reader.parquet(events_path)
+    writer = events.writeStream.foreachBatch(_batch_writer(state_dir)).option(
         "checkpointLocation", os.path.join(state_dir, CHECKPOINT)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def current_histories(spark: SparkSession, state_dir: str) -> DataFrame:
-    """(reference, statusHistory) as of the latest processed batch."""
-    path = os.path.join(state_dir, HISTORIES)
+def current_histories(
+    spark: SparkSession, state_dir: str, chunk_lines: int = H.DEFAULT_CHUNK_LINES
+) -> DataFrame:
+    """(reference, statusHistory) of all events processed so far; none before the first batch."""
+    schema = "reference string, seq bigint, entry string"
     try:
-        stored = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], "reference string, statusHistory string")
-    return stored.groupBy("reference").agg(
-        F.max_by("statusHistory", "batch").alias("statusHistory")
-    )
+        stored = spark.read.schema(schema).parquet(os.path.join(state_dir, ENTRIES))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], schema)
+    return H.join_entries(stored, chunk_lines)
 
 
 def quarantined_rows(spark: SparkSession, state_dir: str) -> DataFrame:
