@@ -25,17 +25,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Words whose tokens a task remembers before it starts anew.
 REMEMBERED = 500_000
 # Texts whose words are merged together.
-ROWS = 4096
+ROWS = 2048
 NONE = np.iinfo(np.int32).max
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks, which are their ids too, from lines of a base64 token and a number."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
 class MergeTable:
-    """The merges of a rank file: lines of a base64 token and its rank, which is its id too."""
+    """Which neighbouring tokens merge into which token."""
 
     def __init__(self, rank_file: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.width = max(self.tokens) + 1
+        self.ranks = read_ranks(rank_file)
+        self.width = max(self.ranks.values()) + 1
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         get = self.ranks.get
         pairs = {}
@@ -113,9 +117,6 @@ class MergeTable:
         stops = (np.append(0, kept.cumsum())[ends] * 4).tolist()
         return [ids[a:b] for a, b in zip([0, *stops], stops)]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 class TextEncoder:
     """Encodes batches of texts, remembering the tokens of the words it has met."""
@@ -135,19 +136,28 @@ class TextEncoder:
         if len(self.words) + len(self.chunks) > REMEMBERED:
             self.words, self.chunks = {}, {}
         whole = {t for t in texts if "  " in t or t.endswith(" ")}
-        cut = [None if t in whole else t.split(" ") for t in texts]
-        fresh = set().union(*filter(None, cut)) - self.chunks.keys()
+        regular = [t for t in texts if t not in whole]
+        # Texts are cut again below, as all their chunks at once would take several times their size.
+        fresh: set[str] = set()
+        for t in regular:
+            fresh.update(t.split(" "))
+        fresh.difference_update(self.chunks.keys())
         letters = [c for c in fresh if c.isalpha()]
         self.chunks.update(zip(letters, self.table.encode([b" " + c.encode() for c in letters])))
         split = {c: self.split(" " + c) for c in fresh.difference(letters)}
-        heads = {t: self.split(t) for t in {*whole, *(c[0] for c in cut if c)}}
+        heads = {t: self.split(t) for t in {*whole, *(t.partition(" ")[0] for t in regular)}}
         new = list(set(chain.from_iterable(chain(split.values(), heads.values()))) - self.words.keys())
         self.words.update(zip(new, self.table.encode([w.encode() for w in new])))
         ids = self.words.__getitem__
         self.chunks.update((c, b"".join(map(ids, found))) for c, found in split.items())
         heads = {t: b"".join(map(ids, found)) for t, found in heads.items()}
         known = self.chunks.__getitem__
-        return [heads[t] if c is None else b"".join([heads[c[0]], *map(known, c[1:])]) for t, c in zip(texts, cut)]
+
+        def joined(text: str) -> bytes:
+            head, *rest = text.split(" ")
+            return b"".join([heads[head], *map(known, rest)])
+
+        return [heads[t] if t in whole else joined(t) for t in texts]
 
 
 @lru_cache(maxsize=2)
@@ -173,8 +183,8 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """The columns of ``encoded`` and ``decoded``, the bytes that its ``ids`` stand for."""
 
     def compute():
-        table = merge_table(rank_file)
-        return lambda ids: [pa.array([table.decode(i or b"") for i in ids], pa.binary())]
+        token = {rank: token for token, rank in read_ranks(rank_file).items()}.__getitem__
+        return lambda ids: [pa.array([b"".join(map(token, np.frombuffer(i or b"", "<u4").tolist())) for i in ids], pa.binary())]
 
     columns = encoded.columns
     return map_texts(encoded.withColumn("text", encoded["ids"]), columns, "decoded binary", compute)
