@@ -146,14 +146,14 @@ def parent_frames(claim: DataFrame, application: DataFrame) -> dict[str, DataFra
     }
 
 
-def ranked_parents(parents: dict[str, DataFrame]) -> DataFrame:
-    """All parents with the ``rank`` by which histories go to them, lowest first."""
+def ranked_parents(parents: dict[str, DataFrame], *more: str) -> DataFrame:
+    """All parents, with the columns ``more`` and the ``rank`` by which histories go to them, lowest first."""
     frames = [
         parents[dataset].select(
             F.lit(dataset).alias("dataset"),
             "reference",
             "createdAt",
-            "createdBy",
+            *more,
             H.owner_rank(F.lit(priority), F.col("createdAt"), parents[dataset].columns).alias("rank"),
         )
         for dataset, priority in DATASET_PRIORITY
@@ -199,7 +199,7 @@ def history_parents(raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     the one that receives the history, both null without a parent.
     """
     entries = ingest_status_events(raw).groupBy("reference").agg(F.count_if(H.is_success(F.col("status"))).alias("entries"))
-    union = ranked_parents(parents)
+    union = ranked_parents(parents, "createdBy")
     counts = [F.count_if(F.col("dataset") == d).alias(d) for d, _ in DATASET_PRIORITY]
     found = union.groupBy("reference").agg(
         F.min(F.struct("rank", "dataset", "createdAt", "createdBy")).alias("owner"), *counts
