@@ -65,7 +65,7 @@ def ordered_md5(df: DataFrame, text: Column, order_by: Sequence[Column], name: s
     rows are range-sorted in parallel and checkpointed, then one task streams
     the sorted partitions in order through an incremental MD5, holding one
     Arrow batch at a time (never the whole text). No rows give the digest of empty text.
-    ``bucketed_md5`` is the parallel alternative for reconciliation.
+    ``row_checksum`` is the parallel alternative for reconciliation.
     """
 
     def md5_of_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,38 +101,15 @@ def ordered_md5(df: DataFrame, text: Column, order_by: Sequence[Column], name: s
     return digests.agg(F.coalesce(F.max("_md5"), F.md5(F.lit(""))).alias(name))
 
 
-def bucketed_md5(df: DataFrame, text: Column, order_by: Column, buckets: int, name: str) -> DataFrame:
-    """One row: a parallel checksum of ``text`` values ordered by ``order_by``.
+def row_checksum(df: DataFrame, text: Column, order_by: Sequence[Column], name: str) -> DataFrame:
+    """One row: the sum of the hashes of all (``order_by``, ``text``) pairs with non-null ``text``, as text.
 
-    Rows are spread over ``buckets`` by a hash of the order key; each bucket
-    digests its values in order, and the final value is the md5 of the bucket
-    digests in bucket order. Equal inputs give equal checksums, and a
-    mismatch can be narrowed to a bucket.
+    Takes the same arguments as ``ordered_md5``. Rows are summed up where they
+    are, in any order, so no task sees them all. No rows give ``0``.
     """
-    rows = df.where(text.isNotNull()).select(
-        F.pmod(F.xxhash64(order_by), F.lit(buckets)).alias("_b"),
-        order_by.alias("_k"),
-        text.alias("_t"),
-    )
-    per_bucket = rows.groupBy("_b").agg(
-        F.md5(
-            F.array_join(
-                F.transform(F.sort_array(F.collect_list(F.struct("_k", "_t"))), lambda x: x["_t"]),
-                "|",
-            )
-        ).alias("_d")
-    )
-    return per_bucket.agg(
-        F.md5(
-            F.coalesce(
-                F.array_join(
-                    F.transform(F.sort_array(F.collect_list(F.struct("_b", "_d"))), lambda x: x["_d"]),
-                    "|",
-                ),
-                F.lit(""),
-            )
-        ).alias(name)
-    )
+    row = F.xxhash64(*[c.cast("string") for c in order_by], text).cast("decimal(28,0)")
+    total = F.sum(F.when(text.isNotNull(), row))
+    return df.agg(F.coalesce(total.cast("string"), F.lit("0")).alias(name))
 
 
 def key_census(df: DataFrame, payload: str, by: Column, by_name: str) -> DataFrame:

@@ -6,6 +6,8 @@ sides of the move; ``plans.reconcile`` puts the two side by side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from docmigrate.functions import payload as P
 from docmigrate.functions.labels import recode_claim_type
 from docmigrate.operators import profile as PR
 
+# ``ordered_md5`` or its parallel stand-in ``row_checksum``.
+Checksum = Callable[..., DataFrame]
+
 # Required payload paths of applications.
 APPLICATION_REQUIRED = [
     ["reference"], ["declaration"], ["offerStatus"], ["confirmCheckDetails"],
@@ -151,7 +156,7 @@ def claim_missing_fields(claim: DataFrame) -> DataFrame:
     return _missing_fields(claim, recode_claim_type(F.col("type")), "claim_type", CLAIM_REQUIRED)
 
 
-def flag_metrics(flag: DataFrame) -> DataFrame:
+def flag_metrics(flag: DataFrame, checksum: Checksum = PR.ordered_md5) -> DataFrame:
     """One row: totals, active and deleted, time profiles and a checksum of all notes."""
     counts = flag.agg(
         F.count(F.lit(1)).alias("total_flags"),
@@ -163,11 +168,11 @@ def flag_metrics(flag: DataFrame) -> DataFrame:
     notes = F.concat_ws(
         "|", F.nullif(F.col("note"), F.lit("")), F.nullif(F.col("deletedNote"), F.lit(""))
     )
-    digest = PR.ordered_md5(flag, F.nullif(notes, F.lit("")), [F.col("id")], "all_notes_md5")
+    digest = checksum(flag, F.nullif(notes, F.lit("")), [F.col("id")], "all_notes_md5")
     return PR.one_row_join([counts, digest])
 
 
-def payment_metrics(payment: DataFrame) -> DataFrame:
+def payment_metrics(payment: DataFrame, checksum: Checksum = PR.ordered_md5) -> DataFrame:
     """One row: totals, time profile, ranges, check-count total, id checksum, statuses."""
     frn = F.col("frn").cast("string")
     main = payment.agg(
@@ -179,12 +184,12 @@ def payment_metrics(payment: DataFrame) -> DataFrame:
         F.max(frn).alias("max_frn"),
         F.coalesce(F.sum("paymentCheckCount"), F.lit(0)).cast("long").alias("payment_check_totalsum"),
     )
-    digest = PR.ordered_md5(payment, F.col("id").cast("string"), [F.col("id")], "all_legacy_field_md5")
+    digest = checksum(payment, F.col("id").cast("string"), [F.col("id")], "all_legacy_field_md5")
     statuses = PR.counts_map(payment, "status", "counts_by_status")
     return PR.one_row_join([main, digest, statuses])
 
 
-def comms_metrics(message_log: DataFrame) -> DataFrame:
+def comms_metrics(message_log: DataFrame, checksum: Checksum = PR.ordered_md5) -> DataFrame:
     """One row: totals by status, time profile, reference ranges, id checksum, templates."""
     main = message_log.agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -196,7 +201,7 @@ def comms_metrics(message_log: DataFrame) -> DataFrame:
         F.min("claimReference").alias("min_claim_reference"),
         F.max("claimReference").alias("max_claim_reference"),
     )
-    digest = PR.ordered_md5(message_log, F.col("id").cast("string"), [F.col("id")], "all_legacy_field_md5")
+    digest = checksum(message_log, F.col("id").cast("string"), [F.col("id")], "all_legacy_field_md5")
     templates = PR.counts_map(message_log, "templateId", "counts_by_template")
     return PR.one_row_join([main, digest, templates])
 
@@ -214,8 +219,8 @@ def document_log_metrics(document_log: DataFrame) -> DataFrame:
         F.max("sbi").alias("highest_sbi"),
         F.count_if(F.col("completed").isNotNull()).alias("count_legacy_completed"),
     )
-    ids = PR.ordered_md5(document_log, F.col("id"), [F.col("id")], "all_legacy_id_md5")
-    refs = PR.ordered_md5(document_log, F.col("emailReference"), [F.col("emailReference")], "all_legacy_ref_md5")
+    ids = PR.row_checksum(document_log, F.col("id"), [], "legacy_id_checksum")
+    refs = PR.row_checksum(document_log, F.col("emailReference"), [], "legacy_reference_checksum")
     return PR.one_row_join([main, ids, refs])
 
 
@@ -232,7 +237,7 @@ def message_metrics(message_generate: DataFrame) -> DataFrame:
         F.min("agreementReference").alias("lowest_app_ref"),
         F.max("agreementReference").alias("highest_app_ref"),
     )
-    ids = PR.ordered_md5(message_generate, F.col("id"), [F.col("id")], "all_legacy_field_md5")
+    ids = PR.row_checksum(message_generate, F.col("id"), [], "legacy_id_checksum")
     return PR.one_row_join([main, ids])
 
 

@@ -8,11 +8,14 @@ text columns, all strings, so that file order survives every shuffle.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from docmigrate.sources.tables import conform, empty_table, schema_of, table_path
+from docmigrate.sources.tables import conform, empty_table, table_path
 
 EVENT_COLUMNS = [
     "PartitionKey",
@@ -33,10 +36,15 @@ _FILE_SHIFT = 40
 
 
 def read_status_event_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The event log stored as a table with its ``line_no`` column."""
-    return read_optional(spark, lambda: conform(
-        spark.read.parquet(table_path(source_dir, "status_event")), "status_event"
-    ))
+    """The event log stored as a table with its ``line_no`` column.
+
+    Without that table the log is read from ``status_event*.csv`` in the same
+    folder; without either it has no events.
+    """
+    return read_optional(
+        lambda: conform(spark.read.parquet(table_path(source_dir, "status_event")), "status_event"),
+        lambda: read_status_event_csv(spark, os.path.join(source_dir, "status_event*.csv")),
+    )
 
 
 def read_status_event_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -65,18 +73,14 @@ def read_status_event_csv(spark: SparkSession, path: str) -> DataFrame:
         line_no = F.shiftleft(rank.cast("long"), _FILE_SHIFT) + record + F.lit(1)
         return raw.select(line_no.alias("line_no"), *EVENT_COLUMNS)
 
-    return read_optional(spark, load)
+    return read_optional(load, lambda: empty_table(spark, "status_event"))
 
 
-def read_optional(spark: SparkSession, load) -> DataFrame:
-    """Run ``load``; a missing event log reads as zero events."""
+def read_optional(load: Callable[[], DataFrame], otherwise: Callable[[], DataFrame | None]) -> DataFrame | None:
+    """What ``load`` reads, or ``otherwise`` if its path doesn't exist."""
     try:
         return load()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return empty_table(spark, "status_event")
+            return otherwise()
         raise
-
-
-def status_event_schema():
-    return schema_of("status_event")

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from docmigrate.operators.profile import bucketed_md5, ordered_md5
+from docmigrate.operators.profile import ordered_md5, row_checksum
 
 
 def test_ordered_md5_equals_one_pass_over_the_sorted_values(spark):
@@ -34,12 +34,17 @@ def test_ordered_md5_of_nothing_is_the_md5_of_empty_text(spark):
     assert got == hashlib.md5(b"").hexdigest()
 
 
-def test_bucketed_md5_depends_on_content_not_partitioning(spark):
-    rows = [(i, f"v{i}") for i in range(5_000)]
+def test_row_checksum_depends_on_content_not_partitioning(spark):
+    rows = [(i, f"v{i}") for i in range(5_000)] + [(5_000, None)]
     one = spark.createDataFrame(rows, "id long, text string").repartition(3)
-    other = spark.createDataFrame(list(reversed(rows)), "id long, text string").repartition(11)
-    a = bucketed_md5(one, F.col("text"), F.col("id"), 8, "d").first()["d"]
-    b = bucketed_md5(other, F.col("text"), F.col("id"), 8, "d").first()["d"]
+    other = spark.createDataFrame(list(reversed(rows)), "id int, text string").repartition(11)
+
+    def digest(df):
+        return row_checksum(df, F.col("text"), [F.col("id")], "d").first()["d"]
+
     changed = one.withColumn("text", F.when(F.col("id") == 42, F.lit("x")).otherwise(F.col("text")))
-    c = bucketed_md5(changed, F.col("text"), F.col("id"), 8, "d").first()["d"]
-    assert a == b != c
+    swapped = one.withColumn("id", F.when(F.col("id") < 2, 1 - F.col("id")).otherwise(F.col("id")))
+    repeated = one.unionByName(one.where("id = 7"))
+    assert digest(one) == digest(other)
+    assert len({digest(df) for df in (one, changed, swapped, repeated)}) == 4
+    assert digest(one.where("text is null")) == "0"

@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+from docmigrate import jobs
 from docmigrate.operators import history as H
 from docmigrate.plans import status_events as SE
 from docmigrate.sources.events import read_status_event_csv, read_status_event_table
@@ -128,3 +129,16 @@ def test_every_history_is_attached_once_or_unmatched(spark, sf_mid):
     # The number of parents is unchanged by attaching.
     frames = SE.parent_frames(claim, application)
     assert attached.count() == sum(df.count() for df in frames.values())
+
+
+def test_histories_from_a_csv_log_equal_those_from_the_table(spark, sf_small, tmp_path):
+    log = read_status_event_table(spark, sf_small).toPandas().sort_values("line_no").drop(columns="line_no")
+    half = len(log) // 2
+    log[:half].to_csv(tmp_path / "status_event_1.csv", index=False)
+    log[half:].to_csv(tmp_path / "status_event_2.csv", index=False)
+    expected = {tuple(r) for r in jobs.status_histories(spark, sf_small).collect()}
+    assert {tuple(r) for r in jobs.status_histories(spark, str(tmp_path)).collect()} == expected
+
+
+def test_a_missing_log_has_no_histories(spark, tmp_path):
+    assert jobs.status_histories(spark, str(tmp_path)).count() == 0
