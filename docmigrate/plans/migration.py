@@ -20,7 +20,7 @@ from docmigrate.plans import exports as EX
 from docmigrate.plans import status_events as SE
 from docmigrate.plans.reconcile import reconcile_reports
 from docmigrate.sources.documents import publish_documents, read_collection, replace_collection
-from docmigrate.sources.events import read_status_event_table
+from docmigrate.sources.events import read_optional, read_status_event_table
 from docmigrate.session import ensure_checkpoint_dir, run_concurrently
 from docmigrate.sources.tables import read_table
 
@@ -30,32 +30,27 @@ SOURCE_TABLES = [
     "message_log",
 ]
 
-# JSON text columns of each collection, embedded as JSON values when written.
-JSON_COLUMNS = {
-    "claims": ["data", "herd", "updateHistory", "statusHistory"],
-    "applications": ["data", "organisation", "updateHistory", "contactHistory",
-                     "redactionHistory", "flags", "statusHistory"],
-    "owapplications": ["data", "organisation", "updateHistory", "contactHistory",
-                       "redactionHistory", "flags", "statusHistory"],
-    "herds": [],
-    "paymentrequests": ["data", "paymentResponse"],
-    "commsrequests": ["data"],
-}
-
+# Loaded only where the source has them.
+OPTIONAL_TABLES = ["document_log", "message_generate"]
 
 # Collections written in creation order.
 ORDERED_BY_CREATION = {"paymentrequests"}
 
 
 def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, source_dir, n) for n in SOURCE_TABLES}
+    tables = {n: read_table(spark, source_dir, n) for n in SOURCE_TABLES}
+    for name in OPTIONAL_TABLES:
+        table = read_optional(partial(read_table, spark, source_dir, name), lambda: None)
+        if table is not None:
+            tables[name] = table
+    return tables
 
 
 def export_collections(
     t: dict[str, DataFrame], claim_dates: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """Every target collection as a lazy DataFrame, before the history merge."""
-    return {
+    collections = {
         "claims": EX.claim_documents(t["claim"], t["status_code"], t["herd"], t["claim_update_history"]),
         "applications": EX.new_application_documents(
             t["application"], t["status_code"], t["application_update_history"],
@@ -70,6 +65,11 @@ def export_collections(
         "paymentrequests": EX.payment_documents(t["payment"]),
         "commsrequests": EX.comms_documents(t["message_log"]),
     }
+    if "document_log" in t:
+        collections["documentlog"] = EX.document_log_documents(t["document_log"])
+    if "message_generate" in t:
+        collections["messagegeneration"] = EX.message_documents(t["message_generate"])
+    return collections
 
 
 def merge_status_history(

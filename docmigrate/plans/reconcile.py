@@ -19,8 +19,8 @@ from pyspark.sql.types import DoubleType, MapType, TimestampType
 from docmigrate.functions.labels import normalize_label
 from docmigrate.functions.times import utc_millis_text
 from docmigrate.operators.joins import bounded_broadcast
+from docmigrate.operators.profile import row_checksum
 from docmigrate.plans import checks as CK
-from docmigrate.plans import exports as EX
 from docmigrate.plans import reports as RP
 from docmigrate.session import run_concurrently
 
@@ -92,6 +92,22 @@ def comms_as_source(comms_docs: DataFrame) -> DataFrame:
     )
 
 
+def flags_as_source(new_docs: DataFrame, old_docs: DataFrame) -> DataFrame:
+    """The flags that application documents hold, in source form."""
+    date = "struct<`$date`: string>"
+    flag = f"struct<id: string, note: string, deletedBy: string, deletedNote: string, createdAt: {date}, deletedAt: {date}>"
+    held = new_docs.select("flags").unionByName(old_docs.select("flags"))
+    return held.select(F.explode(F.from_json("flags", f"array<{flag}>")).alias("f")).select(
+        "f.id", "f.note", "f.deletedBy", "f.deletedNote",
+        *[F.col(f"f.{c}.`$date`").cast("timestamp").alias(c) for c in ("createdAt", "deletedAt")],
+    )
+
+
+def _to_millis(df: DataFrame, *columns: str) -> DataFrame:
+    """Times as exact as documents hold them."""
+    return df.withColumns({c: F.date_trunc("millisecond", c) for c in columns})
+
+
 # Metrics that one side does not carry, left out of the comparison: new-world
 # application documents have no ``claimed`` flag.
 NOT_COMPARABLE = [("application_metrics", "EE", "claimed")]
@@ -127,7 +143,10 @@ def reconcile_reports(
 ) -> DataFrame:
     """Every mismatching metric: (report, group, metric, source_value, target_value).
 
-    ``reports`` names the reports to compare (all of them by default).
+    ``reports`` names the reports to compare (all of them by default). The
+    ``embedded_records`` report has the child rows of each source table against
+    those that the documents hold. Values of ``*_md5`` metrics are row checksums
+    here, which no single task has to compute.
 
     With ``histories`` (the event-log histories) and ``unmatched`` (those no
     parent took), the ``status_histories`` report also checks the merge: the
@@ -136,7 +155,10 @@ def reconcile_reports(
     attached twice shows as a mismatch.
     """
     t, c = tables, collections
-    groups = {"application_metrics": ["type"], "herds_per_species": ["species"]}
+    groups = {
+        "application_metrics": ["type"], "herds_per_species": ["species"],
+        "herds_per_application": ["reference"], "claims_per_application": ["reference"],
+    }
     sides = {
         ("claim_metrics", "source"): lambda: RP.claim_metrics(t["claim"]),
         ("claim_metrics", "target"): lambda: RP.claim_metrics(claims_as_source(c["claims"], t["status_code"])),
@@ -146,33 +168,49 @@ def reconcile_reports(
             applications_as_source(c["applications"], c["owapplications"])),
         ("herds_per_species", "source"): lambda: CK.herds_per_species(t["herd"]),
         ("herds_per_species", "target"): lambda: CK.herds_per_species(c["herds"]),
-        ("flag_metrics", "source"): lambda: RP.flag_metrics(t["flag"]),
+        ("herds_per_application", "source"): lambda: CK.herds_per_application(t["herd"]),
+        ("herds_per_application", "target"): lambda: CK.herds_per_application(c["herds"]),
+        ("herd_quality", "source"): lambda: CK.herd_quality(t["herd"], t["application"]),
+        ("herd_quality", "target"): lambda: CK.herd_quality(
+            c["herds"].withColumnRenamed("name", "herdName"),
+            applications_as_source(c["applications"], c["owapplications"])),
+        ("claims_per_application", "source"): lambda: CK.claims_per_application(t["claim"]),
+        ("claims_per_application", "target"): lambda: c["claims"].groupBy(
+            F.col("applicationReference").alias("reference")).agg(F.count("*").alias("claims_count")),
+        ("flag_metrics", "source"): lambda: RP.flag_metrics(
+            _to_millis(t["flag"], "createdAt", "deletedAt"), row_checksum),
         ("flag_metrics", "target"): lambda: RP.flag_metrics(
-            EX.exported_flags(c["applications"], c["owapplications"], t["flag"])),
-        ("payment_metrics", "source"): lambda: RP.payment_metrics(t["payment"]),
-        ("payment_metrics", "target"): lambda: RP.payment_metrics(payments_as_source(c["paymentrequests"])),
-        ("comms_metrics", "source"): lambda: RP.comms_metrics(t["message_log"]),
-        ("comms_metrics", "target"): lambda: RP.comms_metrics(comms_as_source(c["commsrequests"])),
+            flags_as_source(c["applications"], c["owapplications"]), row_checksum),
+        ("payment_metrics", "source"): lambda: RP.payment_metrics(t["payment"], row_checksum),
+        ("payment_metrics", "target"): lambda: RP.payment_metrics(
+            payments_as_source(c["paymentrequests"]), row_checksum),
+        ("comms_metrics", "source"): lambda: RP.comms_metrics(t["message_log"], row_checksum),
+        ("comms_metrics", "target"): lambda: RP.comms_metrics(comms_as_source(c["commsrequests"]), row_checksum),
     }
     if histories is not None and unmatched is not None:
         sides[("status_histories", "source")] = lambda: history_totals(histories)
         sides[("status_histories", "target")] = lambda: history_totals(merged_histories(c, unmatched))
     if reports is not None:
-        unknown = set(reports) - {r for r, _ in sides}
+        unknown = set(reports) - {r for r, _ in sides} - {"embedded_records"}
         if unknown:
             raise ValueError(f"unknown or unavailable reports: {sorted(unknown)}")
         sides = {k: v for k, v in sides.items() if k[0] in reports}
-    # Exact checksums sort and stage their input while the report is built;
-    # building the reports side by side lets those jobs share the executors.
+    # Lookups count their rows while a report is built; building the reports
+    # side by side lets those jobs share the executors.
     built = run_concurrently(t["claim"].sparkSession, sides)
-    result = None
+    found = []
     for report in dict.fromkeys(r for r, _ in sides):
         cols = groups.get(report, [])
-        diff = compare(
+        found.append(compare(
             long_form(built[(report, "source")], report, cols),
             long_form(built[(report, "target")], report, cols),
-        )
-        result = diff if result is None else result.unionByName(diff)
+        ))
+    if reports is None or "embedded_records" in reports:
+        found.append(embedded_record_balance(t, c).where("lost <> 0").select(
+            F.lit("embedded_records").alias("report"), F.col("source").alias("group"), F.lit("carried").alias("metric"),
+            F.col("source_rows").cast("string").alias("source_value"), F.col("carried").cast("string").alias("target_value"),
+        ))
+    result = reduce(DataFrame.unionByName, found)
     for report, group, metric in NOT_COMPARABLE:
         result = result.where(
             ~((F.col("report") == report) & (F.col("group") == group) & (F.col("metric") == metric))

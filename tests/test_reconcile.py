@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from docmigrate.plans import migration as MG
 from docmigrate.plans import reconcile as RC
 from docmigrate.plans import status_events as SE
+from docmigrate.session import ensure_checkpoint_dir
 from docmigrate.sources.events import read_status_event_table
 
 
 def mismatches(tables, collections, report):
-    rows = RC.reconcile_reports(tables, collections).where(F.col("report") == report).collect()
+    rows = RC.reconcile_reports(tables, collections, reports=[report]).collect()
     return {r.metric for r in rows}
 
 
@@ -78,3 +79,26 @@ def test_unknown_reports_are_refused(spark, sf_small):
     tables = MG.read_sources(spark, sf_small)
     with pytest.raises(ValueError, match="status_histories"):
         RC.reconcile_reports(tables, MG.export_collections(tables), reports=["status_histories"])
+
+
+def test_lost_embedded_records_are_named(spark, sf_small):
+    ensure_checkpoint_dir(spark)
+    tables = MG.read_sources(spark, sf_small)
+    collections = {n: df.checkpoint() for n, df in MG.export_collections(tables).items() if n in RC.HISTORY_SETS}
+
+    def found(member=None, empty="[]"):
+        docs = {n: df.withColumn(member, F.lit(empty)) if member in df.columns else df for n, df in collections.items()}
+        rows = RC.reconcile_reports(tables, docs, reports=["embedded_records", "flag_metrics"]).collect()
+        return {(r.report, r.group, r.metric): r.target_value for r in rows}
+
+    clean = found()
+    for member, empty, sources in (
+        ("flags", "[]", ["flag"]),
+        ("herd", "{}", ["herd"]),
+        ("updateHistory", "[]", ["application_update_history", "claim_update_history"]),
+    ):
+        lost = found(member, empty)
+        for source in sources:
+            key = ("embedded_records", source, "carried")
+            assert lost[key] == "0" != clean.get(key)
+    assert found("flags")[("flag_metrics", "", "total_flags")] == "0"
