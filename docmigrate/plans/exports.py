@@ -21,6 +21,8 @@ from docmigrate.operators.joins import bounded_broadcast
 HERD_KEYS = ["herdId", "herdVersion", "herdAssociatedAt"]
 # Payload members wrapped as {"$date": value} in claim documents.
 CLAIM_DATE_KEYS = ["dateOfVisit", "dateOfTesting"]
+# Payload members wrapped as {"$date": value} in old-world application documents.
+APPLICATION_DATE_KEYS = ["visitDate", "dateOfClaim"]
 # Payload members kept in new-world application documents.
 NEW_APPLICATION_KEYS = ["confirmCheckDetails", "offerStatus", "declaration", "reference"]
 # Payload members kept in old-world application documents, in addition.
@@ -206,8 +208,9 @@ def organisation(value: Column) -> Column:
     return F.when(~F.is_variant_null(got), P.to_text(got))
 
 
-def _application_base(application: DataFrame, status_code: DataFrame, app_type: str,
-                      extra_keys: list[str]) -> DataFrame:
+def distinct_applications(application: DataFrame, status_code: DataFrame, app_type: str,
+                          extra_keys: list[str]) -> DataFrame:
+    """Applications of one type with their status name and parsed payload ``_v``, equal rows once."""
     apps = application.where(F.col("type") == F.lit(app_type))
     apps = N.lookup_label(apps, status_code)
     apps = apps.withColumn("_canon", F.coalesce(P.canonical(F.col("data")), F.col("data")))
@@ -248,7 +251,7 @@ def new_application_documents(
     flag: DataFrame,
 ) -> DataFrame:
     """New-world (EE) applications with their embedded children."""
-    apps = _application_base(application, status_code, "EE", [])
+    apps = distinct_applications(application, status_code, "EE", [])
     docs = apps.select(
         "reference", "createdAt", "updatedAt", "createdBy", "updatedBy",
         N.document_json(P.pick_members(F.col("_v"), NEW_APPLICATION_KEYS)).alias("data"),
@@ -320,7 +323,7 @@ def old_application_documents(
         apps = apps.join(lookup, F.col("reference") == F.col("_dref"), "left").drop("_dref")
     else:
         apps = apps.withColumn("_claim_date", F.lit(None).cast("timestamp"))
-    apps = _application_base(apps, status_code, "VV", ["claimed", "_claim_date"])
+    apps = distinct_applications(apps, status_code, "VV", ["claimed", "_claim_date"])
     docs = apps.select(
         "reference", "createdAt", "updatedAt", "createdBy", "updatedBy",
         old_application_payload(F.col("_v"), F.col("_claim_date")).alias("data"),

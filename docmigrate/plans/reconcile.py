@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, TimestampType
 
+from docmigrate.functions import payload as P
 from docmigrate.functions.labels import normalize_label
 from docmigrate.functions.times import utc_millis_text
 from docmigrate.operators.joins import bounded_broadcast
 from docmigrate.operators.profile import row_checksum
 from docmigrate.plans import checks as CK
+from docmigrate.plans import exports as EX
 from docmigrate.plans import reports as RP
 from docmigrate.session import run_concurrently
 
@@ -72,12 +74,42 @@ def claims_as_source(claim_docs: DataFrame, status_code: DataFrame) -> DataFrame
 
 
 def applications_as_source(new_docs: DataFrame, old_docs: DataFrame) -> DataFrame:
-    cols = ["reference", "createdAt", "updatedAt", "eligiblePiiRedaction"]
+    """Application documents in source form, the organisation back in the payload."""
+    data = P.to_text(P.merge_members(P.parse(F.col("data")), {"organisation": P.parse(F.col("organisation"))}))
+    cols = ["reference", "createdAt", "updatedAt", "eligiblePiiRedaction", data.alias("data")]
     return new_docs.select(*cols, F.lit("EE").alias("type"), F.lit(None).cast("boolean").alias("claimed")).unionByName(
         old_docs.select(*cols, F.lit("VV").alias("type"), "claimed")
     )
 
 
+def exported_payloads(application: DataFrame, status_code: DataFrame) -> DataFrame:
+    """(type, data) of the application rows that become documents, equal rows once."""
+    new, old = (
+        EX.distinct_applications(application, status_code, *kind).select("type", "data")
+        for kind in (("EE", []), ("VV", ["claimed"]))
+    )
+    return new.unionByName(old)
+
+
+def unchanged_application_keys(census: DataFrame) -> DataFrame:
+    """Census rows of the payload members that application documents hold as they were."""
+    new = ["organisation", *EX.NEW_APPLICATION_KEYS]
+    old = [k for k in EX.OLD_APPLICATION_EXTRA_KEYS if k not in EX.APPLICATION_DATE_KEYS]
+    return census.where(F.col("key").isin(*new) | ((F.col("type") == "VV") & F.col("key").isin(*old)))
+
+
+def unchanged_claim_keys(census: DataFrame) -> DataFrame:
+    """Census rows of the payload members that claim documents hold as they were."""
+    return census.where(~F.col("key").isin(*EX.HERD_KEYS, *EX.CLAIM_DATE_KEYS))
+
+
+def claims_per_embedded_herd(claim_docs: DataFrame) -> DataFrame:
+    """Claim documents per (id, version) of the herd they hold, versions as text."""
+    herd = P.parse(F.col("herd"))
+    held = claim_docs.select(P.member_text(herd, "id").alias("id"), P.member_text(herd, "version").alias("version"))
+    return held.where("id is not null").groupBy("id", "version").agg(F.count("*").alias("claims_count"))
+
+
 def payments_as_source(payment_docs: DataFrame) -> DataFrame:
     return payment_docs.select(
         F.col("legacyId").alias("id"), F.col("reference").alias("applicationReference"), "status",
@@ -158,7 +190,13 @@ def reconcile_reports(
     groups = {
         "application_metrics": ["type"], "herds_per_species": ["species"],
         "herds_per_application": ["reference"], "claims_per_application": ["reference"],
+        "claims_per_herd": ["id", "version"],
+        "application_key_census": ["type", "key", "json_type"], "application_missing_fields": ["type"],
+        "claim_key_census": ["claim_type", "key", "json_type"], "claim_missing_fields": ["claim_type"],
     }
+    # Documents hold no null members, so absent and null ones count alike, and
+    # an application without a payload has an empty one.
+    claim_paths = [p for p in RP.CLAIM_REQUIRED if p[0] not in EX.CLAIM_DATE_KEYS]
     sides = {
         ("claim_metrics", "source"): lambda: RP.claim_metrics(t["claim"]),
         ("claim_metrics", "target"): lambda: RP.claim_metrics(claims_as_source(c["claims"], t["status_code"])),
@@ -177,6 +215,23 @@ def reconcile_reports(
         ("claims_per_application", "source"): lambda: CK.claims_per_application(t["claim"]),
         ("claims_per_application", "target"): lambda: c["claims"].groupBy(
             F.col("applicationReference").alias("reference")).agg(F.count("*").alias("claims_count")),
+        ("claims_per_herd", "source"): lambda: CK.claims_per_herd(t["claim"]),
+        ("claims_per_herd", "target"): lambda: claims_per_embedded_herd(c["claims"]),
+        ("application_key_census", "source"): lambda: unchanged_application_keys(
+            RP.application_key_census(exported_payloads(t["application"], t["status_code"]))),
+        ("application_key_census", "target"): lambda: unchanged_application_keys(
+            RP.application_key_census(applications_as_source(c["applications"], c["owapplications"]))),
+        ("application_missing_fields", "source"): lambda: RP.application_missing_fields(
+            exported_payloads(t["application"], t["status_code"])).select("type", "missing"),
+        ("application_missing_fields", "target"): lambda: RP.application_missing_fields(
+            applications_as_source(c["applications"], c["owapplications"])).select("type", "missing"),
+        ("claim_key_census", "source"): lambda: unchanged_claim_keys(RP.claim_key_census(t["claim"].distinct())),
+        ("claim_key_census", "target"): lambda: unchanged_claim_keys(
+            RP.claim_key_census(claims_as_source(c["claims"], t["status_code"]))),
+        ("claim_missing_fields", "source"): lambda: RP.claim_missing_fields(
+            t["claim"].distinct(), claim_paths).drop("missing_keys"),
+        ("claim_missing_fields", "target"): lambda: RP.claim_missing_fields(
+            claims_as_source(c["claims"], t["status_code"]), claim_paths).drop("missing_keys"),
         ("flag_metrics", "source"): lambda: RP.flag_metrics(
             _to_millis(t["flag"], "createdAt", "deletedAt"), row_checksum),
         ("flag_metrics", "target"): lambda: RP.flag_metrics(

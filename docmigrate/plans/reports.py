@@ -6,7 +6,7 @@ sides of the move; ``plans.reconcile`` puts the two side by side.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,8 +152,8 @@ def application_missing_fields(application: DataFrame) -> DataFrame:
     return _missing_fields(application, F.col("type"), "type", APPLICATION_REQUIRED)
 
 
-def claim_missing_fields(claim: DataFrame) -> DataFrame:
-    return _missing_fields(claim, recode_claim_type(F.col("type")), "claim_type", CLAIM_REQUIRED)
+def claim_missing_fields(claim: DataFrame, paths: Sequence[Sequence[str]] = CLAIM_REQUIRED) -> DataFrame:
+    return _missing_fields(claim, recode_claim_type(F.col("type")), "claim_type", paths)
 
 
 def flag_metrics(flag: DataFrame, checksum: Checksum = PR.ordered_md5) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from docmigrate.plans import checks as CK
 from docmigrate.plans import migration as MG
 from docmigrate.plans import reconcile as RC
 from docmigrate.plans import status_events as SE
@@ -102,3 +103,26 @@ def test_lost_embedded_records_are_named(spark, sf_small):
             key = ("embedded_records", source, "carried")
             assert lost[key] == "0" != clean.get(key)
     assert found("flags")[("flag_metrics", "", "total_flags")] == "0"
+
+
+def test_lost_herds_and_payload_members_are_named(spark, sf_small):
+    ensure_checkpoint_dir(spark)
+    tables = MG.read_sources(spark, sf_small)
+    collections = {n: df.checkpoint() for n, df in MG.export_collections(tables).items() if n in RC.HISTORY_SETS}
+    payload = ["application_key_census", "application_missing_fields", "claim_key_census", "claim_missing_fields"]
+
+    def found(reports, **changed):
+        rows = RC.reconcile_reports(tables, {**collections, **changed}, reports=reports).collect()
+        return {(r.report, r.group, r.metric): (r.source_value, r.target_value) for r in rows}
+
+    # Claims that name a herd version without a row are what the comparison finds missing.
+    misses = CK.herd_lookup_misses(tables["claim"], tables["herd"]).count()
+    lost = found(["claims_per_herd"])
+    assert misses > 0 and sum(int(s or 0) - int(t or 0) for s, t in lost.values()) == misses
+
+    assert found(payload) == {}
+    claims = collections["claims"].withColumn("data", F.replace("data", F.lit('"vetsName"'), F.lit('"vet"')))
+    groups = {k[:2] for k in found(payload, claims=claims)}
+    assert {("claim_key_census", "REVIEW|vetsName|string"), ("claim_missing_fields", "REVIEW")} <= groups
+    bare = collections["applications"].withColumn("organisation", F.lit(None).cast("string"))
+    assert ("application_key_census", "EE|organisation|object") in {k[:2] for k in found(payload, applications=bare)}
