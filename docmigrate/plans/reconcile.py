@@ -124,6 +124,25 @@ def comms_as_source(comms_docs: DataFrame) -> DataFrame:
     )
 
 
+def document_log_as_source(log_docs: DataFrame) -> DataFrame:
+    """Document-log documents in source form; the payload alone still holds the sbi."""
+    legacy = P.parse(F.col("legacyData"))
+    return log_docs.select(
+        P.member_text(legacy, "legacyId").alias("id"), "reference",
+        P.member_text(P.parse(F.col("inputData")), "sbi").alias("sbi"),
+        P.member_text(legacy, "emailReference").alias("emailReference"),
+        P.member_text(legacy, "completed").alias("completed"),
+        "fileName", "status", "createdAt", "updatedAt",
+    )
+
+
+def messages_as_source(message_docs: DataFrame) -> DataFrame:
+    return message_docs.select(
+        P.member_text(P.parse(F.col("legacyData")), "legacyId").alias("id"),
+        "agreementReference", "claimReference", "messageType", "createdAt", "updatedAt",
+    )
+
+
 def flags_as_source(new_docs: DataFrame, old_docs: DataFrame) -> DataFrame:
     """The flags that application documents hold, in source form."""
     date = "struct<`$date`: string>"
@@ -178,7 +197,8 @@ def reconcile_reports(
     ``reports`` names the reports to compare (all of them by default). The
     ``embedded_records`` report has the child rows of each source table against
     those that the documents hold. Values of ``*_md5`` metrics are row checksums
-    here, which no single task has to compute.
+    here, which no single task has to compute. The document log and the
+    generated messages are compared where the source has them.
 
     With ``histories`` (the event-log histories) and ``unmatched`` (those no
     parent took), the ``status_histories`` report also checks the merge: the
@@ -242,6 +262,12 @@ def reconcile_reports(
         ("comms_metrics", "source"): lambda: RP.comms_metrics(t["message_log"], row_checksum),
         ("comms_metrics", "target"): lambda: RP.comms_metrics(comms_as_source(c["commsrequests"]), row_checksum),
     }
+    if "document_log" in t and "documentlog" in c:
+        sides[("document_log_metrics", "source")] = lambda: RP.document_log_metrics(t["document_log"])
+        sides[("document_log_metrics", "target")] = lambda: RP.document_log_metrics(document_log_as_source(c["documentlog"]))
+    if "message_generate" in t and "messagegeneration" in c:
+        sides[("message_metrics", "source")] = lambda: RP.message_metrics(t["message_generate"])
+        sides[("message_metrics", "target")] = lambda: RP.message_metrics(messages_as_source(c["messagegeneration"]))
     if histories is not None and unmatched is not None:
         sides[("status_histories", "source")] = lambda: history_totals(histories)
         sides[("status_histories", "target")] = lambda: history_totals(merged_histories(c, unmatched))

@@ -126,3 +126,13 @@ def test_lost_herds_and_payload_members_are_named(spark, sf_small):
     assert {("claim_key_census", "REVIEW|vetsName|string"), ("claim_missing_fields", "REVIEW")} <= groups
     bare = collections["applications"].withColumn("organisation", F.lit(None).cast("string"))
     assert ("application_key_census", "EE|organisation|object") in {k[:2] for k in found(payload, applications=bare)}
+
+
+def test_lost_log_rows_and_messages_are_named(spark, sf_small):
+    tables = MG.read_sources(spark, sf_small)
+    collections = MG.export_collections(tables)
+    for name, report in (("documentlog", "document_log_metrics"), ("messagegeneration", "message_metrics")):
+        assert mismatches(tables, collections, report) == set()
+        one = collections[name].select("legacyData").first().legacyData
+        lost = {**collections, name: collections[name].where(F.col("legacyData") != one)}
+        assert {"total_rows", "legacy_id_checksum"} <= mismatches(tables, lost, report)
