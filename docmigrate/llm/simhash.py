@@ -39,9 +39,14 @@ def near_duplicate_components(
         return on_batch
 
     prints = staged(map_texts(docs, ["doc_id"], "bits bigint", compute), "fingerprints")
-    nodes = staged(prints.groupBy("bits").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
-    roots = component_roots(close_pairs(nodes.where("node is not null"), max_distance))
-    named = nodes.join(roots, "node", "left").select("bits", F.coalesce("root", "node").alias("component_id"))
+    # Fingerprints are the nodes, as ids may be null or repeat.
+    nodes = staged(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), "fingerprint-nodes")
+    roots = component_roots(close_pairs(nodes.select(F.col("bits").alias("node"), "bits"), max_distance))
+    linked = nodes.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "least", F.coalesce("root", "bits").alias("root")
+    )
+    names = linked.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = linked.join(names, "root").select("bits", "component_id")
     return prints.join(named, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docmigrate.llm import bpe_merge, token_records
+from docmigrate.llm import bpe_merge, simhash, token_records
 from docmigrate.llm.hamming import close_pairs
 from docmigrate.llm.language_id import fit_language_model, predict_languages
 from docmigrate.llm.mixing import mix_sources, source_targets, take_mix, word_count
@@ -158,6 +158,16 @@ def test_near_duplicate_components(docs, empty):
     assert near_duplicate_components(empty).count() == 0
 
 
+def test_rows_without_id_link_components(spark, monkeypatch):
+    # Made-up fingerprints: the middle one is close to both others, which are 6 bits apart.
+    monkeypatch.setattr(simhash, "map_texts", lambda docs, *_: docs.select("doc_id", F.col("text").alias("bits")))
+    # An id that repeats doesn't link its texts.
+    far = 0xFFFF << 30
+    rows = [(20, 0), (None, 7), (9, 63), (20, far), (15, far + 1)]
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text long")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == Counter([(20, 9), (None, 9), (9, 9), (20, 15), (15, 15)])
+
+
 def tokenizer_file(name):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
