@@ -64,6 +64,27 @@ def map_texts(
     return source.mapInArrow(run, ", ".join([*fields, schema]))
 
 
+def sha256(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def keep_marked(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``rows`` doesn't keep, and one row of those equal in id and text.
+
+    ``rows`` has ``doc_id``, ``digest`` (SHA-256 of the text, a null one as
+    empty) and ``kept``. Rows of ``docs`` that it doesn't name stay.
+    """
+    keys = rows.groupBy(F.col("doc_id").alias("__id"), F.col("digest").alias("__key"), "kept").agg(F.count("*").alias("rows"))
+    keys = staged(keys.where("not kept or rows > 1"), "copies")
+    marked = docs.withColumn("__digest", sha256(F.coalesce("text", F.lit(""))))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__key"))
+    left = marked.join(keys, same, "left_anti")
+    repeated = keys.where("kept")
+    if not repeated.isEmpty():
+        left = left.unionByName(marked.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "__digest"]))
+    return left.select(docs.columns)
+
+
 def total_bytes(df: DataFrame) -> int:
     """Bytes of all texts, to size partitions by."""
     return df.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -14,17 +14,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmigrate.llm.common import staged
+from docmigrate.llm.common import keep_marked, sha256, staged
 from docmigrate.operators.joins import bounded_broadcast
 from docmigrate.session import scratch_path
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def sha256(text: Column) -> Column:
-    return F.sha2(text.cast("binary"), 256)
-
-
 def seen_digests(spark: SparkSession, folder: str) -> DataFrame:
     """``digest``, ``keep_id``, ``file`` and ``copies`` over all rows that have arrived in ``folder``.
 
@@ -87,6 +83,6 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger doc_id has too."""
-    dropped = exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each text, with the largest doc_id that has it."""
+    found = exact_duplicates(docs).where("copies > 1")
+    return keep_marked(docs, found.select("doc_id", "digest", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")))

@@ -18,7 +18,7 @@ from docmigrate.llm.hamming import close_pairs
 from docmigrate.llm.language_id import fit_language_model, predict_languages
 from docmigrate.llm.mixing import mix_sources, source_targets, take_mix, word_count
 from docmigrate.llm.quality import drop_poor_quality, fit_quality_model, isotonic
-from docmigrate.llm.simhash import near_duplicate_components
+from docmigrate.llm.simhash import drop_near_duplicates, near_duplicate_components
 from docmigrate.llm.simhash_text import fingerprint
 from docmigrate.llm.stream_dedup import drop_exact_duplicates, exact_duplicates, seen_digests
 
@@ -117,6 +117,15 @@ def test_dropped_duplicates_and_later_arrivals(spark, docs, empty, tmp_path):
     assert seen == {"x": (7, "g", 2), "y": (2, "f", 1)}
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_dropping_keeps_each_text_once(spark, drop):
+    a, b, c = prose(random.Random(1), "en", 40), prose(random.Random(2), "de", 40), prose(random.Random(3), "fr", 40)
+    rows = [(1, a), (1, b), (2, a), (3, c), (3, c), (None, c), (None, None), (None, "")]
+    kept = [tuple(r) for r in drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    first = 2 if drop is drop_exact_duplicates else 1
+    assert Counter((i, t or "") for i, t in kept) == Counter([(first, a), (1, b), (3, c), (None, "")])
+
+
 def test_fingerprint():
     words = "One two  THREE four five".lower().split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 4]), 42) for i in range(2)]
