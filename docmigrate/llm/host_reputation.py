@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from docmigrate.llm.common import staged
 
-# Suffixes of two labels below which domains are registered.
-SECOND_LEVEL_SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "co.in", "com.br", "com.cn", "co.za")
+# Suffixes of several labels below which domains are registered, for want of a full list.
+SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "co.in", "com.br", "com.cn", "co.za")
 BLOCKED_RATE = 0.5
 # Standard deviations that the bound lies below the posterior mean.
 BOUND = 1.64
@@ -59,15 +59,32 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def registered_domain(host: Column) -> tuple[Column, Column]:
-    """(domain, suffix) of a host without its port and user; a numeric address is its own domain and suffix."""
+def registered_domain(host: Column, suffixes: Sequence[str] = SUFFIXES) -> tuple[Column, Column]:
+    """(domain, suffix) of a host without its port and user; a numeric address is its own domain and suffix.
+
+    ``suffixes`` are rules as the public suffix list has them: ``co.uk``,
+    ``*.ck`` for every name below ck, and ``!www.ck`` for one that is none.
+    The longest that fits decides, or else the last label is the suffix. They
+    become part of the plan, which bears the full list of some 10,000 rules,
+    and must be written as hosts are (small letters, xn-- names).
+    """
     name = F.regexp_replace(F.regexp_replace(host, r"^.*@", ""), r":\d*$", "")
-    last = F.substring_index(name, ".", -2)
-    double = last.isin(*SECOND_LEVEL_SUFFIXES)
+    sizes: dict[tuple[str, int], list[str]] = {}
+    for rule in suffixes:
+        kind = rule[0] if rule[0] in "*!" else ""
+        sizes.setdefault((kind, rule.count(".") + 1), []).append(rule.removeprefix("*.").removeprefix("!"))
+    labels = F.lit(1)
+    # The last rule tried decides: longer ones over shorter ones, exceptions over all.
+    for kind, size in sorted(sizes, key=lambda k: (k[0] == "!", k[1])):
+        tail = F.substring_index(name, ".", -(size - 1 if kind == "*" else size))
+        fits = tail.isin(sizes[kind, size])
+        if kind == "*":
+            fits &= name != tail
+        labels = F.when(fits, size - 1 if kind == "!" else size).otherwise(labels)
     address = name.rlike(r"^[\d.]+$|^\[")
-    return (
-        F.when(address, name).when(double, F.substring_index(name, ".", -3)).otherwise(last),
-        F.when(address, name).when(double, last).otherwise(F.substring_index(name, ".", -1)),
+    return tuple(
+        F.when(address, name).otherwise(F.call_function("substring_index", name, F.lit("."), -(labels + more)))
+        for more in (1, 0)
     )
 
 
@@ -90,13 +107,14 @@ def _prior_pages(groups: DataFrame) -> float:
     return min(most, max(least, room / spread - 1))
 
 
-def host_reputations(hosts: DataFrame) -> DataFrame:
+def host_reputations(hosts: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``host``, ``blocked_rate`` and its lower bound ``blocked_bound`` from rows of (host, pages, blocked).
 
     ``pages`` counts the labelled pages of a host. A host without any has the
     rate of its domain, and so on up to the rate of all labelled pages.
+    ``suffixes`` are those of ``registered_domain``.
     """
-    domain, suffix = registered_domain(F.col("host"))
+    domain, suffix = registered_domain(F.col("host"), suffixes)
     hosts = hosts.select("host", domain.alias("domain"), suffix.alias("suffix"), "pages", "blocked")
     total = hosts.agg(F.sum("pages"), F.sum("blocked")).first()
     prior = F.lit(((total[1] or 0) + 1) / ((total[0] or 0) + 2))
@@ -112,12 +130,13 @@ def host_reputations(hosts: DataFrame) -> DataFrame:
     return rates.select("host", F.col("rate").alias("blocked_rate"), (F.col("rate") - BOUND * deviation).alias("blocked_bound"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_rate`` of every page.
 
     The longest fitting rule decides; the rules are a list that a person
     keeps, and become part of the plan. Without a rule the host's reputation
-    decides. A null url, or one without ``://``, has an empty host and path.
+    decides, with ``suffixes`` as in ``registered_domain``. A null url, or one
+    without ``://``, has an empty host and path.
     """
     host, path = F.col("host"), F.col("path")
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
@@ -126,7 +145,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         rule, ruled = F.when(r.fits(host, path), r.text).otherwise(rule), F.when(r.fits(host, path), r.verdict).otherwise(ruled)
     judged = parts.select("page_id", "host", "path", rule.alias("rule"), ruled.alias("ruled"))
     hosts = judged.groupBy("host").agg(F.count("ruled").alias("pages"), F.count_if(F.col("ruled") == "block").alias("blocked"))
-    reputations = staged(host_reputations(staged(hosts, "hosts")), "host-reputations")
+    reputations = staged(host_reputations(staged(hosts, "hosts"), suffixes), "host-reputations")
     by_host = F.when(F.col("blocked_bound") > BLOCKED_RATE, "block").otherwise("allow")
     return judged.join(reputations, "host").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", by_host).alias("verdict"), "blocked_rate"

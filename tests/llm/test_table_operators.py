@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from docmigrate.llm.host_reputation import host_reputations, judge_urls, parse_rule
+from docmigrate.llm.host_reputation import host_reputations, judge_urls, parse_rule, registered_domain
 from docmigrate.llm.shard_tree import Shard, assign_shards, shard_of
 from docmigrate.llm.vector_search import best_matches, top_matches
 
@@ -61,6 +61,19 @@ def test_reputation_shrinks_towards_the_domain(spark):
     assert rates["1.2.3.4:80"] == pytest.approx(rates[""], abs=0.05)
 
 
+def test_registered_domains_follow_a_full_list(spark):
+    rules = ["com.mx", "mx", "*.ck", "!www.ck", "city.kawasaki.jp", *(f"s{i}.example" for i in range(10_000))]
+    expected = {
+        "a.shop.com.mx": ("shop.com.mx", "com.mx"), "x.y.mx": ("y.mx", "mx"), "a.b.co.ck": ("b.co.ck", "co.ck"),
+        "a.www.ck": ("www.ck", "ck"), "a.b.city.kawasaki.jp:80": ("b.city.kawasaki.jp", "city.kawasaki.jp"),
+        "a.b.s9999.example": ("b.s9999.example", "s9999.example"), "com.mx": ("com.mx", "com.mx"), "ck": ("ck", "ck"), "": ("", ""),
+    }
+    hosts = spark.createDataFrame([(h, 1, 0) for h in expected], "host string, pages long, blocked long")
+    domain, suffix = registered_domain(F.col("host"), rules)
+    assert {r[0]: (r[1], r[2]) for r in hosts.select("host", domain, suffix).collect()} == expected
+    assert host_reputations(hosts, rules).count() == len(expected)
+
+
 def brute(vectors, k):
     """(query, rank, id, score) over (id, vector) rows."""
     out = []
