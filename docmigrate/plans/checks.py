@@ -91,14 +91,18 @@ def rank_within_key(
     before = Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    offsets = sizes.select(
+        F.col(key).alias("_okey"), F.col("_bucket").alias("_obucket"),
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+    )
     inner = Window.partitionBy(key, "_bucket").orderBy(
         F.col(ts).asc_nulls_last(), F.col(tiebreak).asc_nulls_last()
     )
     ranked = with_bucket.withColumn("_inner", F.row_number().over(inner))
-    return ranked.join(offsets, [key, "_bucket"], "inner").withColumn(
+    same = F.col(key).eqNullSafe(F.col("_okey")) & F.col("_bucket").eqNullSafe(F.col("_obucket"))
+    return ranked.join(offsets, same, "inner").withColumn(
         "rank", (F.col("_offset") + F.col("_inner")).cast("int")
-    ).drop("_bucket", "_offset", "_inner")
+    ).drop("_bucket", "_okey", "_obucket", "_offset", "_inner")
 
 
 def dropped_redaction_requests(application_redact: DataFrame) -> DataFrame:
