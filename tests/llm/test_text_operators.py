@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from docmigrate.llm import bpe_merge, simhash, token_records
 from docmigrate.llm.hamming import close_pairs
 from docmigrate.llm.language_id import fit_language_model, predict_languages
@@ -197,6 +198,12 @@ def test_byte_bpe(docs, empty):
     assert bpe_merge.encode_texts(empty, ranks).count() == 0
 
 
+def test_pipeline_decodes_its_tokens(spark, docs):
+    found = corpus_pipeline.tokenize(spark, docs, "").collect()
+    texts = Counter((r.doc_id, hashlib.sha256((r.text or "").encode()).hexdigest()) for r in docs.collect())
+    assert Counter((r.doc_id, r.decoded_sha256) for r in found) == texts
+
+
 def test_token_records(spark, docs, empty, tmp_path):
     source = tokenizer_file("word_bpe_49k.json").decode()
     tokenizer, folder = Tokenizer.from_str(source), str(tmp_path / "records")
