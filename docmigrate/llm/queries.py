@@ -14,6 +14,7 @@ from docmigrate.llm.host_reputation import judge_urls, parse_rule
 from docmigrate.llm.language_id import fit_language_model, predict_languages
 from docmigrate.llm.mixing import mix_sources
 from docmigrate.llm.quality import fit_quality_model
+from docmigrate.llm.set_join import jaccard_components
 from docmigrate.llm.shard_tree import assign_shards
 from docmigrate.llm.simhash import near_duplicate_components
 from docmigrate.llm.stream_dedup import exact_duplicates
@@ -59,6 +60,11 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_components(read_documents(spark, folder))
 
 
+def document_set_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of every document by the similarity of its word n-gram set."""
+    return jaccard_components(read_documents(spark, folder))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes from every document."""
     mixed = mix_sources(read_documents(spark, folder))
