@@ -230,16 +230,16 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
         "conv_id", "turn", "role", "digest",
         F.when(visible == "", BLANK).when(ended, SOUND).otherwise(TRUNCATED).alias("fault"),
         F.when(initial == "s", SYSTEM).when(initial == "u", USER).when(initial == "a", ASSISTANT).otherwise(0).alias("state"),
-    ).repartition("conv_id")
+    )
+    if conversations is not None:
+        short = short.unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True)
     turn = F.asc_nulls_first("turn")
     copy = F.row_number().over(Window.partitionBy("conv_id", "role", "digest").orderBy(turn))
     fault = F.when((copy > 1) & (F.col("fault") != BLANK), DUPLICATE).otherwise(F.col("fault"))
-    coded = short.withColumn("code", 4 * fault + F.col("state"))
-    if conversations is not None:
-        coded = coded.unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True)
+    coded = short.repartition("conv_id").withColumn("code", 4 * fault + F.col("state"))
+    ordered = coded.sortWithinPartitions("conv_id", turn, "role", "digest")
     conv = turns.schema["conv_id"].dataType.simpleString()
     schema = f"conv_id {conv}, {', '.join(f'{c} bigint' for c in COUNTS)}, audit string"
-    ordered = coded.repartition("conv_id").sortWithinPartitions("conv_id", turn, "role", "digest")
     judged = ordered.select("conv_id", "turn", "code").mapInArrow(_judge, schema)
 
     texts = rows.select("conv_id", "turn", F.col("role").cast("binary"), F.col("text").cast("binary"), "digest")

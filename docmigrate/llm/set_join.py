@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from docmigrate.llm.common import map_texts, sliced, staged
 from docmigrate.llm.components import component_roots
-from docmigrate.llm.shingle_sets import MIX, SetTree, WordHashes, shingle_set
+from docmigrate.llm.shingle_sets import MIX, REMEMBERED, SetTree, WordHashes, shingle_set
 
 SHINGLE_WORDS = 4
 PERCENT = 85
@@ -72,31 +72,42 @@ def meeting_keys(shingles: np.ndarray, common: np.ndarray, order: np.ndarray, pe
     size = len(shingles)
     if not size:
         return shingles
-    count = size - -(-percent * size // 100) + 1
+    # A set shares fewer of its first n-grams with larger sets than with smaller ones.
+    count, with_larger = (size - -(-need // of) + 1 for need, of in ((percent * size, 100), (2 * percent * size, 100 + percent)))
     if len(common):
         at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
         rank = np.where(common[at] == shingles, order[at] + 1, 0)
         shingles = shingles[np.argsort(rank, kind="stable")]
     width = BAND_STEPS * log(100 / percent)
-    # Sets near the upper end of their band may be similar to some of the next.
-    bands = {int(log(size) / width), int(log(size * 100 / percent) / width + 1e-9)}
-    return np.concatenate([(shingles[:count] ^ np.uint64(band + 1)) * MIX for band in sorted(bands)])
+    band, next_band = int(log(size) / width), int(log(size * 100 / percent) / width + 1e-9)
+    keys = (shingles[:count] ^ np.uint64(band + 1)) * MIX
+    if next_band == band:
+        return keys
+    # Near the upper end of its band, a set may be similar to larger ones of the next.
+    return np.concatenate([keys, (shingles[:with_larger] ^ np.uint64(next_band + 1)) * MIX])
 
 
 def _sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``text_key``, ``node`` (a hash of the whole set), ``size`` and ``keys`` of every row."""
+    """``doc_id``, ``text_key``, ``node`` (a hash of the whole set), ``size`` and ``keys`` of every row.
+
+    A task leaves out the keys of sets that it has met before, so copies don't pile up under them.
+    """
     ranked = common_shingles(docs, shingle_words)
     order = np.argsort(ranked, kind="stable")
     common = ranked[order]
 
     def compute():
-        hashes = WordHashes()
+        hashes, met = WordHashes(), set()
 
         def on_batch(texts: list[bytes | None]) -> list[pa.Array]:
             sets = [shingle_set(t, shingle_words, hashes) for t in texts]
-            keys = [meeting_keys(s, common, order, percent) for s in sets]
+            nodes, keys = [_digest(s) for s in sets], []
+            for node, shingles in zip(nodes, sets):
+                keys.append(shingles[:0] if node in met else meeting_keys(shingles, common, order, percent))
+                met.add(node)
+            if len(met) > REMEMBERED:
+                met.clear()
             ends = np.cumsum([0, *map(len, keys)])
-            nodes = [_digest(s) for s in sets]
             listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))
             return [pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), listed]
 
@@ -128,14 +139,11 @@ def _linked_sets(parts: DataFrame, shingle_words: int, percent: int, pools: int)
 
 def _links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) between nodes, enough to connect all that similar sets connect."""
-    nodes = sets.where("size > 0").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("size").alias("size"), F.first("keys").alias("keys")
-    )
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
+    keyed = sets.select("node", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub <> top").drop("top")
     met = staged(keyed.join(hubs, "key").select("node", "hub").distinct(), "met-sets")
-    sizes = nodes.select("node", "row", "size")
-    met = staged(met.join(sizes, "node"), "met-set-sizes")
+    nodes = sets.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("size").alias("size"))
+    met = staged(met.join(nodes, "node"), "met-set-sizes")
     # A hub with many sets is cut into blocks, and each pair of blocks is compared on its own.
     loads = met.groupBy("hub").agg(F.sum("size").alias("load"))
     blocks = F.when(F.col("load") <= COMPARED, 1).otherwise(F.ceil(2 * F.col("load") / COMPARED))
@@ -149,6 +157,8 @@ def _links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -
     )
     pools = (grouped.agg(F.sum("size")).first()[0] or 0) // COMPARED + 1
     pooled = grouped.groupBy(F.pmod("group", F.lit(pools)).alias("pool"), "node", "row").agg(F.collect_set("group").alias("groups"))
+    # Once written, its size is known, and a small one is sent to the texts instead of shuffling them.
+    pooled = staged(pooled, "pooled-sets")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     same = texts["doc_id"].eqNullSafe(F.col("row.doc_id")) & (texts["text_key"] == F.col("row.text_key"))
     parts = texts.join(pooled, same).select("pool", "node", "groups", F.col("text").cast("binary").alias("text"))
