@@ -1,10 +1,10 @@
 """Documents linked by the Jaccard similarity of their word n-gram sets.
 
 Sets are ordered by one global order of n-grams, common ones last. Two similar
-sets share one of their first n-grams, and their sizes are near each other, so
-only sets that meet under such a key are compared. The sets that meet under a
-key are told by the smallest of them, the hub. A task takes all sets of some
-hubs, stores them in prefix trees and links the similar ones.
+sets share some of their first n-grams, and their sizes are near each other, so
+only sets that meet others under enough such keys are compared. The sets that
+meet under a key are told by the smallest of them, the hub. A task takes all
+sets of some hubs, stores them in prefix trees and links the similar ones.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docmigrate.llm.common import map_texts, sliced, staged
@@ -32,6 +32,9 @@ COUNTED = 1 << 21
 COMPARED = 1 << 20
 # Sizes of sets are told apart by this many steps of the similarity.
 BAND_STEPS = 4
+# First n-grams beyond those of which similar sets share one, per cent of the
+# set: similar sets then share as many more, others with a common passage don't.
+EXTRA_PERCENT = 3
 
 
 def common_shingles(docs: DataFrame, shingle_words: int) -> np.ndarray:
@@ -65,7 +68,7 @@ def common_shingles(docs: DataFrame, shingle_words: int) -> np.ndarray:
 
 
 def meeting_keys(shingles: np.ndarray, common: np.ndarray, order: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two similar sets share at least one: first n-grams, each with the set's size band.
+    """Keys of which two similar sets share ``least_met``: first n-grams, each with the set's size band.
 
     ``common`` is sorted, and ``order`` has the rank of each of them.
     """
@@ -73,7 +76,8 @@ def meeting_keys(shingles: np.ndarray, common: np.ndarray, order: np.ndarray, pe
     if not size:
         return shingles
     # A set shares fewer of its first n-grams with larger sets than with smaller ones.
-    count, with_larger = (size - -(-need // of) + 1 for need, of in ((percent * size, 100), (2 * percent * size, 100 + percent)))
+    more = 1 + EXTRA_PERCENT * size // 100
+    count, with_larger = (size - -(-need // of) + more for need, of in ((percent * size, 100), (2 * percent * size, 100 + percent)))
     if len(common):
         at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
         rank = np.where(common[at] == shingles, order[at] + 1, 0)
@@ -87,6 +91,11 @@ def meeting_keys(shingles: np.ndarray, common: np.ndarray, order: np.ndarray, pe
     return np.concatenate([keys, (shingles[:with_larger] ^ np.uint64(next_band + 1)) * MIX])
 
 
+def least_met(size: Column, percent: int) -> Column:
+    """Keys that a set of ``size`` n-grams shares with any similar one, of which the smaller decides."""
+    return 1 + F.floor(EXTRA_PERCENT * F.ceil(percent * size / 100) / 100)
+
+
 def _sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``node`` (a hash of the whole set), ``size`` and ``keys`` of every row.
 
@@ -141,11 +150,12 @@ def _links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -
     """Links (a, b) between nodes, enough to connect all that similar sets connect."""
     keyed = sets.select("node", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub <> top").drop("top")
-    met = staged(keyed.join(hubs, "key").select("node", "hub").distinct(), "met-sets")
+    met = keyed.join(hubs, "key").groupBy("node", "hub").agg(F.count("*").alias("keys"))
     nodes = sets.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("size").alias("size"))
-    met = staged(met.join(nodes, "node"), "met-set-sizes")
+    met = met.join(nodes, "node").withColumn("met", F.sum("keys").over(Window.partitionBy("node")))
+    met = staged(met.where(F.col("met") >= least_met(F.col("size"), percent)).select("node", "hub", "row", "size"), "met-sets")
     # A hub with many sets is cut into blocks, and each pair of blocks is compared on its own.
-    loads = met.groupBy("hub").agg(F.sum("size").alias("load"))
+    loads = met.groupBy("hub").agg(F.sum("size").alias("load"), F.count("*").alias("sets")).where("sets > 1")
     blocks = F.when(F.col("load") <= COMPARED, 1).otherwise(F.ceil(2 * F.col("load") / COMPARED))
     own = F.pmod(F.xxhash64("node"), "blocks")
     pair = F.transform(
