@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from docmigrate.llm.common import map_texts, sliced, staged
 from docmigrate.llm.components import component_roots
 from docmigrate.llm.shingle_sets import MIX, REMEMBERED, SetTree, WordHashes, shingle_set
+from docmigrate.operators.joins import bounded_broadcast
 
 SHINGLE_WORDS = 4
 PERCENT = 85
@@ -136,10 +137,11 @@ def _linked_sets(parts: DataFrame, shingle_words: int, percent: int, pools: int)
     """Links (a, b) between similar nodes of ``parts`` (node, text, group) that share a group."""
 
     def run(table: pa.Table) -> pa.Table:
+        # Rows that repeat id and text come more than once.
+        nodes, rows = np.unique(table["node"].to_numpy(), return_index=True)
         hashes = WordHashes()
-        nodes = table["node"].to_pylist()
-        sets = [shingle_set(t.as_py(), shingle_words, hashes) for t in table["text"]]
-        groups = [(g, i) for i, listed in enumerate(table["groups"].to_pylist()) for g in listed]
+        sets = [shingle_set(table["text"][row].as_py(), shingle_words, hashes) for row in rows.tolist()]
+        groups = [(g, i) for i, row in enumerate(rows.tolist()) for g in table["groups"][row].as_py()]
         found = list(SetTree(sets, groups, percent).links())
         return pa.table({side: pa.array([nodes[pair[k]] for pair in found], pa.int64()) for k, side in enumerate("ab")})
 
@@ -167,12 +169,12 @@ def _links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -
     )
     pools = (grouped.agg(F.sum("size")).first()[0] or 0) // COMPARED + 1
     pooled = grouped.groupBy(F.pmod("group", F.lit(pools)).alias("pool"), "node", "row").agg(F.collect_set("group").alias("groups"))
-    # Once written, its size is known, and a small one is sent to the texts instead of shuffling them.
-    pooled = staged(pooled, "pooled-sets")
+    # Few sets are sent to the texts, which then needn't be shuffled to find theirs.
+    pooled = bounded_broadcast(staged(pooled, "pooled-sets"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     same = texts["doc_id"].eqNullSafe(F.col("row.doc_id")) & (texts["text_key"] == F.col("row.text_key"))
     parts = texts.join(pooled, same).select("pool", "node", "groups", F.col("text").cast("binary").alias("text"))
-    return _linked_sets(parts.dropDuplicates(["pool", "node"]), shingle_words, percent, pools)
+    return _linked_sets(parts, shingle_words, percent, pools)
 
 
 def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
