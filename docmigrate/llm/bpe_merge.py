@@ -9,8 +9,9 @@ merged token are looked up again.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -22,10 +23,13 @@ from pyspark.sql import DataFrame
 from docmigrate.llm.common import map_texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words whose tokens a task remembers before it starts anew.
-REMEMBERED = 500_000
-# Texts whose words are merged together.
+# Bytes of words and their tokens that a task remembers before it starts anew,
+# and what Python adds to each word.
+REMEMBERED = 64 << 20
+PER_WORD = 160
+# Texts whose words are merged together, and their bytes.
 ROWS = 2048
+BYTES = 4 << 20
 NONE = np.iinfo(np.int32).max
 
 
@@ -125,6 +129,11 @@ class TextEncoder:
         self.table, self.split = table, regex.compile(pattern).findall
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
+        self.held = 0
+
+    def remember(self, known: dict[str, bytes], new: dict[str, bytes]) -> None:
+        known.update(new)
+        self.held += sum(map(len, new)) + sum(map(len, new.values())) + PER_WORD * len(new)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text.
@@ -133,8 +142,8 @@ class TextEncoder:
         cut at spaces and each chunk is split only once; a chunk of letters is
         a word as it is. Texts with longer runs of spaces are split as a whole.
         """
-        if len(self.words) + len(self.chunks) > REMEMBERED:
-            self.words, self.chunks = {}, {}
+        if self.held > REMEMBERED:
+            self.words, self.chunks, self.held = {}, {}, 0
         whole = {t for t in texts if "  " in t or t.endswith(" ")}
         regular = [t for t in texts if t not in whole]
         # Texts are cut again below, as all their chunks at once would take several times their size.
@@ -143,13 +152,13 @@ class TextEncoder:
             fresh.update(t.split(" "))
         fresh.difference_update(self.chunks.keys())
         letters = [c for c in fresh if c.isalpha()]
-        self.chunks.update(zip(letters, self.table.encode([b" " + c.encode() for c in letters])))
+        self.remember(self.chunks, dict(zip(letters, self.table.encode([b" " + c.encode() for c in letters]))))
         split = {c: self.split(" " + c) for c in fresh.difference(letters)}
         heads = {t: self.split(t) for t in {*whole, *(t.partition(" ")[0] for t in regular)}}
         new = list(set(chain.from_iterable(chain(split.values(), heads.values()))) - self.words.keys())
-        self.words.update(zip(new, self.table.encode([w.encode() for w in new])))
+        self.remember(self.words, dict(zip(new, self.table.encode([w.encode() for w in new]))))
         ids = self.words.__getitem__
-        self.chunks.update((c, b"".join(map(ids, found))) for c, found in split.items())
+        self.remember(self.chunks, {c: b"".join(map(ids, found)) for c, found in split.items()})
         heads = {t: b"".join(map(ids, found)) for t, found in heads.items()}
         known = self.chunks.__getitem__
 
@@ -165,6 +174,11 @@ def merge_table(rank_file: bytes) -> MergeTable:
     return MergeTable(rank_file)
 
 
+def _decoder(ranks: dict[bytes, int]) -> Callable[[bytes | None], bytes]:
+    token = {rank: token for token, rank in ranks.items()}.__getitem__
+    return lambda ids: b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def encode_texts(docs: DataFrame, rank_file: bytes, keep: Iterable[str] = ("doc_id",), pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Columns ``keep`` and ``ids``, the tokens of the whole text as little-endian 32-bit integers.
 
@@ -176,15 +190,34 @@ def encode_texts(docs: DataFrame, rank_file: bytes, keep: Iterable[str] = ("doc_
         encoder = TextEncoder(merge_table(rank_file), pattern)
         return lambda texts: [pa.array(encoder.encode([(t or b"").decode() for t in texts]), pa.binary())]
 
-    return map_texts(docs, list(keep), "ids binary", compute, ROWS)
+    return map_texts(docs, list(keep), "ids binary", compute, ROWS, BYTES)
 
 
 def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
-    """The columns of ``encoded`` and ``decoded``, the bytes that its ``ids`` stand for."""
+    """The columns of ``encoded`` and ``decoded``, the bytes that its ``ids`` stand for; none for null ids."""
 
     def compute():
-        token = {rank: token for token, rank in read_ranks(rank_file).items()}.__getitem__
-        return lambda ids: [pa.array([b"".join(map(token, np.frombuffer(i or b"", "<u4").tolist())) for i in ids], pa.binary())]
+        decode = _decoder(read_ranks(rank_file))
+        return lambda ids: [pa.array(map(decode, ids), pa.binary())]
 
     columns = encoded.columns
     return map_texts(encoded.withColumn("text", encoded["ids"]), columns, "decoded binary", compute)
+
+
+def encode_and_check(docs: DataFrame, rank_file: bytes, keep: Iterable[str] = ("doc_id",), pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode_texts`` with ``decoded_sha256``, the checksum of the bytes that the ids decode to.
+
+    Both are done in one pass, so a task runs one Python process with one vocabulary.
+    """
+
+    def compute():
+        table = merge_table(rank_file)
+        encoder, decode = TextEncoder(table, pattern), _decoder(table.ranks)
+
+        def on_batch(texts: list[bytes | None]) -> list[pa.Array]:
+            ids = encoder.encode([(t or b"").decode() for t in texts])
+            return [pa.array(ids, pa.binary()), pa.array(sha256(decode(i)).hexdigest() for i in ids)]
+
+        return on_batch
+
+    return map_texts(docs, list(keep), "ids binary, decoded_sha256 string", compute, ROWS, BYTES)

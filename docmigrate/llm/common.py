@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from docmigrate.session import scratch_path
 
 
-# Texts that a task turns into Python objects at once.
+# Rows, and bytes of them, that a task turns into Python objects at once.
 ROWS = 1024
+BYTES = 8 << 20
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
@@ -32,11 +33,21 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def sliced(batches: Iterable[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
-    """The batches in pieces of at most ``rows`` rows, to bound what a task holds as Python objects."""
+def sliced(batches: Iterable[pa.RecordBatch], rows: int = ROWS, size: int = BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows`` rows and, beyond one row, ``size`` bytes.
+
+    This bounds what a task holds as Python objects.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+            parts = [batch.slice(start, rows)]
+            while parts:
+                part = parts.pop()
+                if part.num_rows > 1 and part.nbytes > size:
+                    half = part.num_rows // 2
+                    parts += [part.slice(half), part.slice(0, half)]
+                else:
+                    yield part
 
 
 def map_texts(
@@ -45,18 +56,20 @@ def map_texts(
     schema: str,
     compute: Callable[[], Callable[[list[bytes]], Iterable[pa.Array]]],
     rows: int = ROWS,
+    size: int = BYTES,
 ) -> DataFrame:
     """Columns ``keep`` plus those that ``compute`` makes from the texts as UTF-8 bytes.
 
     ``compute`` runs once per task and returns the function for up to ``rows``
-    texts, so a task can hold a cache. A null text is passed on as None.
+    texts of ``size`` bytes in all, so a task can hold a cache. A null text is
+    passed on as None.
     """
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema]
     source = df.select(*keep, F.col("text").cast("binary").alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         on_batch = compute()
-        for part in sliced(batches, rows):
+        for part in sliced(batches, rows, size):
             made = on_batch(part.column(len(keep)).to_pylist())
             yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *made], names=[*keep, *names])
 

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmigrate.llm.bpe_merge import decode_ids, encode_texts
+from docmigrate.llm.bpe_merge import encode_and_check
 from docmigrate.llm.common import held_out, read_documents
 from docmigrate.llm.host_reputation import judge_urls, parse_rule
 from docmigrate.llm.language_id import fit_language_model, predict_languages
@@ -101,13 +101,12 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Checksums of every document's byte-level BPE tokens and of the text they decode to."""
-    ranks = tokenizer_file(RANK_FILE, tokenizers)
-    decoded = decode_ids(encode_texts(read_documents(spark, folder), ranks), ranks)
-    return decoded.select(
+    encoded = encode_and_check(read_documents(spark, folder), tokenizer_file(RANK_FILE, tokenizers))
+    return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )
 
 

@@ -154,8 +154,11 @@ def _links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub <> top").drop("top")
     met = keyed.join(hubs, "key").groupBy("node", "hub").agg(F.count("*").alias("keys"))
     nodes = sets.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("size").alias("size"))
-    met = met.join(nodes, "node").withColumn("met", F.sum("keys").over(Window.partitionBy("node")))
-    met = staged(met.where(F.col("met") >= least_met(F.col("size"), percent)).select("node", "hub", "row", "size"), "met-sets")
+    # Each of two similar sets may lose hubs with less than half of the keys that they share.
+    rising = Window.partitionBy("node").orderBy("keys", "hub").rowsBetween(Window.unboundedPreceding, 0)
+    met = met.join(nodes, "node").withColumns({"met": F.sum("keys").over(Window.partitionBy("node")), "lost": F.sum("keys").over(rising)})
+    least = least_met(F.col("size"), percent)
+    met = staged(met.where((F.col("met") >= least) & (2 * F.col("lost") >= least)).select("node", "hub", "row", "size"), "met-sets")
     # A hub with many sets is cut into blocks, and each pair of blocks is compared on its own.
     loads = met.groupBy("hub").agg(F.sum("size").alias("load"), F.count("*").alias("sets")).where("sets > 1")
     blocks = F.when(F.col("load") <= COMPARED, 1).otherwise(F.ceil(2 * F.col("load") / COMPARED))
