@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmigrate.llm.bpe_merge import decode_ids, encode_texts
+from docmigrate.llm.bpe_merge import encode_and_check
 from docmigrate.llm.common import read_documents, staged
 from docmigrate.llm.mixing import take_mix
 from docmigrate.llm.quality import drop_poor_quality
@@ -41,14 +41,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``source``, ``n_tokens`` and ``ids`` (little-endian 32-bit integers) of each text.
 
-    ``decoded_sha256`` is the checksum of the text that the ids decode to.
+    ``decoded_sha256`` is the checksum of the text that the ids decode to. A null text has no tokens.
     """
-    ranks = tokenizer_file(RANK_FILE)
-    decoded = decode_ids(encode_texts(docs, ranks, keep=("doc_id", "source")), ranks)
-    return decoded.select(
-        "doc_id", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = encode_and_check(docs, tokenizer_file(RANK_FILE), keep=("doc_id", "source"))
+    return encoded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", "decoded_sha256")
 
 
 STAGES = [
@@ -61,7 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages, one after another, over the documents of ``sf_dir``."""
+    """All stages, one after another, over the documents of ``sf_dir``.
+
+    A document without text is judged, told apart and mixed as an empty one,
+    and rows equal in id and text count once. Empty tables give an empty corpus.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
