@@ -27,6 +27,8 @@ MAX_REPEATS = 3
 GROUP_ROWS = 4096
 # Smallest documents of a source that may make up for rounding its last open one.
 SPARE_ROWS = 64
+# Totals of these rows that are told apart.
+SUMS = 1 << 22
 BLOCK = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -76,16 +78,32 @@ def settle(a: float, p: float, b: float, q: float, draw: float) -> tuple[float,
 
 
 def close(open_row: list | None, spare: list[list]) -> list[list]:
-    """Round the last open row (.., size, share); settled ``spare`` rows change sides where that mends the total."""
+    """Round the last open row (.., size, share) so that all rows come as near their total as they can.
+
+    Settled ``spare`` rows change sides only where that takes them nearer.
+    """
     if open_row is None:
         return spare
-    share = float(round(open_row[4]))
-    excess = (share - open_row[4]) * open_row[3]
-    for row in spare:
-        change = row[3] * (1 - 2 * row[4])
-        if abs(excess + change) < abs(excess):
-            row[4], excess = 1 - row[4], excess + change
-    return [*spare, [*open_row[:4], share]]
+    rows = [*spare, open_row]
+    unit = sum(row[3] for row in rows) // SUMS + 1
+    sizes = [row[3] // unit for row in rows]
+    # Bit n is set if some of the first rows have n units in all.
+    reached = [1]
+    for size in sizes:
+        reached.append(reached[-1] | reached[-1] << size)
+    wanted = sum(row[3] * row[4] for row in rows) / unit
+    below = (reached[-1] & ((1 << int(wanted) + 1) - 1)).bit_length() - 1
+    above = reached[-1] >> int(wanted) + 1
+    above = int(wanted) + (above & -above).bit_length() if above else below
+    left = below if wanted - below <= above - wanted or above == below else above
+    settled = []
+    for row, size, before in reversed(list(zip(rows, sizes, reached))):
+        first = row[4] >= 0.5
+        can = {False: before >> left & 1, True: left >= size and before >> left - size & 1}
+        taken = first if can[first] else not first
+        left -= size * taken
+        settled.append([*row[:4], float(taken)])
+    return settled[::-1]
 
 
 def _settle_groups(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,8 @@ from docmigrate.llm.word_tokens import WordEncoder
 
 # Bytes of text that go to one file.
 FILE_BYTES = 16 << 20
+# Files whose tokens are added up together.
+FILES = 4096
 HEAD = struct.Struct("<QI")
 ID = struct.Struct("<Bq")
 CHECK = struct.Struct("<I")
@@ -120,5 +122,17 @@ def read_token_records(spark: SparkSession, folder: str, picks: DataFrame | None
 
 def file_starts(spark: SparkSession, folder: str) -> DataFrame:
     """``file`` and ``tokens_before``, the tokens of all files before it. One row for each file."""
-    files = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    return files.select("file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("tokens_before"))
+    return starts_of(spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.sum("n_tokens").alias("n")))
+
+
+def starts_of(files: DataFrame) -> DataFrame:
+    """``file`` and ``tokens_before`` of rows (file, n), in the order of the numbers in their names.
+
+    Sums of blocks of files come first, so no task sees all files.
+    """
+    number = F.regexp_extract("file", r"part-(\d+)", 1).cast("bigint")
+    numbered = files.withColumn("number", number).withColumn("block", F.floor(F.col("number") / FILES))
+    blocks = numbered.groupBy("block").agg(F.sum("n").alias("all"))
+    blocks = blocks.select("block", (F.sum("all").over(Window.orderBy("block")) - F.col("all")).alias("before"))
+    inner = F.sum("n").over(Window.partitionBy("block").orderBy("number")) - F.col("n")
+    return numbered.withColumn("inner", inner).join(blocks, "block").select("file", (F.col("before") + F.col("inner")).alias("tokens_before"))
