@@ -56,7 +56,9 @@ def integral_json_number(value: Column) -> Column:
     5.0 gives 5.
     """
     as_dec = F.try_variant_get(value, "$", "decimal(38,28)")
-    whole = (json_type(value) == F.lit("number")) & (as_dec == F.floor(as_dec))
+    # A number such as 1e-30 is a whole decimal only because it was rounded.
+    as_double = F.try_variant_get(value, "$", "double")
+    whole = (json_type(value) == F.lit("number")) & (as_dec == F.floor(as_dec)) & (as_double == F.rint(as_double))
     in_range = as_dec.between(F.lit(-2147483648), F.lit(2147483647))
     return F.when(whole & in_range, as_dec.cast("int"))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A whole JSON string token, including escapes; matching strings as units keeps
@@ -26,16 +26,23 @@ _NULL_MEMBER = _JSON_STRING + r":null,?|(" + _JSON_STRING + r")"
 _DANGLING_COMMA = r"(" + _JSON_STRING + r")|,(?=\})"
 
 OBJECT_MAP = "map<string,variant>"
+REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+# Follows a text while it is parsed, to see that the text ends where its value does.
+_END = "end of the text"
 
 
 def parse(text: Column) -> Column:
     """JSON text -> Variant; null for null, empty or malformed text.
 
-    The parser stops after the first value, so the text is read as the only
-    element of an array: anything after the value then makes it malformed.
+    The parser stops after the first value, so the text is read as an element
+    of an array with a mark after it: whatever else follows the value, stray
+    brackets too, moves or hides the mark and makes the text malformed. Of
+    members that repeat a key the last one counts; the session is set so.
     """
-    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
+    SparkSession.active().conf.set(REPEATED_MEMBERS, "true")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    ended = (F.try_variant_get(both, "$[1]", "string") == _END) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(ended, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def to_text(value: Column) -> Column:

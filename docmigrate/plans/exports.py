@@ -88,8 +88,8 @@ def claim_documents(
     claim: DataFrame, status_code: DataFrame, herd: DataFrame, claim_update_history: DataFrame
 ) -> DataFrame:
     """Claims with recoded type, status name, cleaned payload, herd and update history."""
-    claims = claim.distinct().withColumn("_v", P.parse(F.col("data")))
-    claims = N.lookup_label(claims, status_code)
+    # Rows that differ only in codes of the same label are one claim.
+    claims = N.lookup_label(claim, status_code).drop("statusId").distinct().withColumn("_v", P.parse(F.col("data")))
     claims = claims.withColumns(
         {
             "_herd_id": P.member_text(F.col("_v"), "herdId"),
