@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docmigrate.plans import checks as CK
+from docmigrate.plans import document_files as DF
 from docmigrate.plans import exports as EX
+from docmigrate.plans import links as LK
 from docmigrate.plans import migration as MG
 from docmigrate.plans import reconcile as RC
 from docmigrate.plans import reports as RP
@@ -402,3 +404,23 @@ def document_log_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 def message_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Totals, time profiles and checksums of the generated messages."""
     return RP.message_metrics(read_table(spark, source_dir, "message_generate"))
+
+
+def status_history_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims and applications whose status disagrees with the end of their history."""
+    return SE.status_history_conflicts(
+        _events(spark, source_dir), _parents(spark, source_dir), read_table(spark, source_dir, "status_code")
+    )
+
+
+def link_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim and herd counts per application, species and herd, in the source and in the documents."""
+    return LK.link_count_reconciliation(
+        *_t(spark, source_dir, "claim", "herd", "application"), claim_documents(spark, source_dir), herd_documents(spark, source_dir)
+    )
+
+
+def load_generation_logs(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Replace the collections of the document log and the generated messages, and read them back."""
+    target = target_dir or scratch_path(spark, "generation-logs")
+    return DF.load_generation_logs(*_t(spark, source_dir, "document_log", "message_generate"), target)

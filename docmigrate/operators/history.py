@@ -93,15 +93,17 @@ def is_success(status: Column) -> Column:
     return F.coalesce(status == F.lit("success"), F.lit(False))
 
 
-def history_entry(events: DataFrame) -> Column:
+def history_entry(wrapped_time: bool = False) -> Column:
     """One history entry as JSON text: {status?, note?, createdBy, createdAt}.
 
     ``status`` is omitted when the code has no name; ``note`` is present
     whenever the payload has it, even as null; ``createdAt`` is UTC text with
-    milliseconds, or null when the time could not be read.
+    milliseconds, or null when the time could not be read; with
+    ``wrapped_time`` it is the ``$date`` member of an object.
     """
+    time = F.struct(F.col("changed_at").alias("$date")) if wrapped_time else F.col("changed_at")
     tail = F.to_json(
-        F.struct(F.col("changed_by").alias("createdBy"), F.col("changed_at").alias("createdAt")),
+        F.struct(F.col("changed_by").alias("createdBy"), time.alias("createdAt")),
         {**JSON_TIME_OPTIONS, "ignoreNullFields": "false"},
     )
     status_part = F.concat(F.lit('"status":"'), decode_status(F.col("status_id")), F.lit('"'))
@@ -112,15 +114,17 @@ def history_entry(events: DataFrame) -> Column:
     )
 
 
-def history_entries(events: DataFrame) -> DataFrame:
+def history_entries(events: DataFrame, wrapped_time: bool = False) -> DataFrame:
     """(reference, seq, entry) of every usable event; ``entry`` is null unless the event succeeded."""
-    entry = F.when(is_success(F.col("status")), history_entry(events))
+    entry = F.when(is_success(F.col("status")), history_entry(wrapped_time))
     return events.select("reference", "seq", entry.alias("entry"))
 
 
-def build_histories(events: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def build_histories(
+    events: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, wrapped_time: bool = False
+) -> DataFrame:
     """One row per reference of a usable event: (reference, statusHistory)."""
-    return join_entries(history_entries(events), chunk_lines)
+    return join_entries(history_entries(events, wrapped_time), chunk_lines)
 
 
 def join_entries(entries: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docmigrate.functions.labels import decode_status
 from docmigrate.operators import history as H
 from docmigrate.operators.joins import bounded_broadcast
+from docmigrate.operators.nest import lookup_label
 
 DATASET_PRIORITY = [("claims", 0), ("applications", 1), ("owapplications", 2)]
 
@@ -216,6 +217,30 @@ def status_history_owners(raw: DataFrame, parents: dict[str, DataFrame]) -> Data
     )
 
 
+def status_history_conflicts(raw: DataFrame, parents: dict[str, DataFrame], status_code: DataFrame) -> DataFrame:
+    """Parents whose current status isn't that of the last entry of the history they receive.
+
+    Only the last entry, the number of entries and the set of their statuses
+    are gathered for each reference; no history is put together.
+    """
+    ended = successful_events(raw).withColumn("name", decode_status(F.col("status_id"))).groupBy("reference").agg(
+        F.max(F.struct("seq", "name", "changed_at")).alias("last"),
+        F.count("*").alias("entries"),
+        F.collect_set("name").alias("names"),
+    )
+    owners = ranked_parents(parents, "statusId").groupBy("reference").agg(
+        F.min(F.struct("rank", "dataset", "createdAt", "statusId")).alias("owner")
+    )
+    found = lookup_label(owners.join(ended, "reference").select("*", "owner.*"), status_code)
+    return found.where(~F.col("status").eqNullSafe(F.col("last.name"))).select(
+        "dataset", "reference", "createdAt", "status",
+        F.col("last.name").alias("last_status"),
+        F.date_trunc("millisecond", "last.changed_at").alias("last_at"),
+        "entries",
+        F.coalesce(F.array_contains("names", F.col("status")), F.lit(False)).alias("in_history"),
+    )
+
+
 def status_history_coverage(raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Per dataset: parents and those left with []; plus the log's references and those without a parent."""
     found = history_parents(raw, parents)
