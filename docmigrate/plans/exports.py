@@ -84,12 +84,16 @@ def herd_versions(herd: DataFrame) -> DataFrame:
     return herd.dropDuplicates(["id", "version"])
 
 
+def distinct_claims(claim: DataFrame, status_code: DataFrame) -> DataFrame:
+    """Claims with their status name, equal rows once; codes of the same name, or of none, count as equal."""
+    return N.lookup_label(claim, status_code).dropDuplicates([*(c for c in claim.columns if c != "statusId"), "status"])
+
+
 def claim_documents(
     claim: DataFrame, status_code: DataFrame, herd: DataFrame, claim_update_history: DataFrame
 ) -> DataFrame:
     """Claims with recoded type, status name, cleaned payload, herd and update history."""
-    # Rows that differ only in codes of the same label are one claim.
-    claims = N.lookup_label(claim, status_code).drop("statusId").distinct().withColumn("_v", P.parse(F.col("data")))
+    claims = distinct_claims(claim, status_code).withColumn("_v", P.parse(F.col("data")))
     claims = claims.withColumns(
         {
             "_herd_id": P.member_text(F.col("_v"), "herdId"),

@@ -82,10 +82,10 @@ def applications_as_source(new_docs: DataFrame, old_docs: DataFrame) -> DataFram
     )
 
 
-def exported_payloads(application: DataFrame, status_code: DataFrame) -> DataFrame:
-    """(type, data) of the application rows that become documents, equal rows once."""
+def exported_applications(application: DataFrame, status_code: DataFrame) -> DataFrame:
+    """The application rows that become documents, equal rows once."""
     new, old = (
-        EX.distinct_applications(application, status_code, *kind).select("type", "data")
+        EX.distinct_applications(application, status_code, *kind).select(application.columns)
         for kind in (("EE", []), ("VV", ["claimed"]))
     )
     return new.unionByName(old)
@@ -218,10 +218,10 @@ def reconcile_reports(
     # an application without a payload has an empty one.
     claim_paths = [p for p in RP.CLAIM_REQUIRED if p[0] not in EX.CLAIM_DATE_KEYS]
     sides = {
-        ("claim_metrics", "source"): lambda: RP.claim_metrics(t["claim"]),
+        ("claim_metrics", "source"): lambda: RP.claim_metrics(EX.distinct_claims(t["claim"], t["status_code"])),
         ("claim_metrics", "target"): lambda: RP.claim_metrics(claims_as_source(c["claims"], t["status_code"])),
         ("application_metrics", "source"): lambda: RP.application_metrics(
-            t["application"].where(F.col("type").isin("EE", "VV"))),
+            exported_applications(t["application"], t["status_code"])),
         ("application_metrics", "target"): lambda: RP.application_metrics(
             applications_as_source(c["applications"], c["owapplications"])),
         ("herds_per_species", "source"): lambda: CK.herds_per_species(t["herd"]),
@@ -238,11 +238,11 @@ def reconcile_reports(
         ("claims_per_herd", "source"): lambda: CK.claims_per_herd(t["claim"]),
         ("claims_per_herd", "target"): lambda: claims_per_embedded_herd(c["claims"]),
         ("application_key_census", "source"): lambda: unchanged_application_keys(
-            RP.application_key_census(exported_payloads(t["application"], t["status_code"]))),
+            RP.application_key_census(exported_applications(t["application"], t["status_code"]))),
         ("application_key_census", "target"): lambda: unchanged_application_keys(
             RP.application_key_census(applications_as_source(c["applications"], c["owapplications"]))),
         ("application_missing_fields", "source"): lambda: RP.application_missing_fields(
-            exported_payloads(t["application"], t["status_code"])).select("type", "missing"),
+            exported_applications(t["application"], t["status_code"])).select("type", "missing"),
         ("application_missing_fields", "target"): lambda: RP.application_missing_fields(
             applications_as_source(c["applications"], c["owapplications"])).select("type", "missing"),
         ("claim_key_census", "source"): lambda: unchanged_claim_keys(RP.claim_key_census(t["claim"].distinct())),
