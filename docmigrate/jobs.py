@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from docmigrate.plans import checks as CK
 from docmigrate.plans import document_files as DF
+from docmigrate.plans import document_reports as DR
 from docmigrate.plans import exports as EX
 from docmigrate.plans import links as LK
 from docmigrate.plans import migration as MG
@@ -424,3 +425,17 @@ def load_generation_logs(spark: SparkSession, source_dir: str, target_dir: str |
     """Replace the collections of the document log and the generated messages, and read them back."""
     target = target_dir or scratch_path(spark, "generation-logs")
     return DF.load_generation_logs(*_t(spark, source_dir, "document_log", "message_generate"), target)
+
+
+def generation_log_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The document log and generated messages, in the source and as loaded documents."""
+    return DR.generation_log_report(
+        *_t(spark, source_dir, "document_log", "message_generate"), load_generation_logs(spark, source_dir)
+    )
+
+
+def document_payload_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payload statistics of the migrated application and claim documents."""
+    return DR.document_payload_profile(
+        claim_documents(spark, source_dir), new_application_documents(spark, source_dir), old_application_documents(spark, source_dir)
+    )

@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +102,37 @@ def ordered_md5(df: DataFrame, text: Column, order_by: Sequence[Column], name: s
     return digests.agg(F.coalesce(F.max("_md5"), F.md5(F.lit(""))).alias(name))
 
 
+def sorted_digests(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys, md5): for each group the md5 hex of its ``text`` values in binary order, joined by '|'.
+
+    All groups are sorted together and hashed side by side; each is one stream
+    of which a task holds a batch at a time. Null values don't count; a group
+    of such alone has the digest of empty text.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, state, first = None, None, True
+
+        def row() -> pa.RecordBatch:
+            return pa.record_batch([pa.array([v], pa.string()) for v in (*group, state.hexdigest())], [*keys, "md5"])
+
+        for batch in batches:
+            *names, texts = (c.to_pylist() for c in batch.columns)
+            for own, text in zip(zip(*names), texts):
+                if own != group:
+                    if state:
+                        yield row()
+                    group, state, first = own, hashlib.md5(), True
+                if text is not None:
+                    state.update((text if first else "|" + text).encode())
+                    first = False
+        if state:
+            yield row()
+
+    ordered = values.select(*keys, "text").repartition(*keys).sortWithinPartitions(*keys, F.col("text").asc_nulls_first())
+    return ordered.mapInArrow(digest, ", ".join(f"{k} string" for k in [*keys, "md5"]))
+
+
 def row_checksum(df: DataFrame, text: Column, order_by: Sequence[Column], name: str) -> DataFrame:
     """One row: the sum of the hashes of all (``order_by``, ``text``) pairs with non-null ``text``, as text.
 
