@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from docmigrate.plans import acceptance as AC
 from docmigrate.plans import checks as CK
 from docmigrate.plans import document_files as DF
 from docmigrate.plans import document_reports as DR
@@ -439,3 +440,14 @@ def document_payload_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return DR.document_payload_profile(
         claim_documents(spark, source_dir), new_application_documents(spark, source_dir), old_application_documents(spark, source_dir)
     )
+
+
+def link_count_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications, species and herds by their number of claims or herds, with running totals."""
+    return LK.link_count_ranking(*_t(spark, source_dir, "claim", "herd"))
+
+
+def migration_acceptance(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load every collection and check the written ones against the source, within bounds."""
+    load = MG.load_collections(spark, source_dir, target_dir or scratch_path(spark, "migration"))
+    return AC.migration_acceptance(load.tables, load.collections, load.unmatched)

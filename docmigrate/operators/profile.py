@@ -203,8 +203,3 @@ def nest_report(metrics: DataFrame, details: DataFrame, by: str, name: str) -> D
     ).withColumnRenamed(by, "_by")
     joined = metrics.join(nested, metrics[by].eqNullSafe(nested["_by"]), "left").drop("_by")
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit("[]")))
-
-
-def rank_by_count(df: DataFrame, count_col: str, *ties) -> DataFrame:
-    """Order a frequency table by count, descending, then by the tie-break columns."""
-    return df.orderBy(F.col(count_col).desc(), *ties)

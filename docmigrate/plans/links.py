@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmigrate.functions import payload as P
+from docmigrate.operators.ranking import rank_by_count
+from docmigrate.plans import checks as CK
 from docmigrate.plans.checks import application_keys
 
 HERD_FIELDS = {
@@ -74,3 +76,25 @@ def link_count_reconciliation(
         F.sum("source").alias("source_count"), F.sum("target").alias("target_count")
     )
     return counts.withColumn("matches", F.col("source_count") == F.col("target_count"))
+
+
+def link_count_ranking(claim: DataFrame, herd: DataFrame) -> DataFrame:
+    """(report, position, id, version, count, running_total): where claims and herds pile up, highest counts first.
+
+    Ties go to the higher id, then the higher version, as text; rows without an id keep a position.
+    """
+    reports = {
+        "claims_per_application": (CK.claims_per_application(claim), "reference", F.lit(None)),
+        "claims_per_herd": (CK.claims_per_herd(claim), "id", F.col("version")),
+        "herds_per_application": (CK.herds_per_application(herd), "reference", F.lit(None)),
+        "herds_per_species": (CK.herds_per_species(herd), "species", F.lit(None)),
+    }
+    counts = [
+        df.select(
+            F.lit(report).alias("report"), F.col(name).cast("string").alias("id"), version.cast("string").alias("version"),
+            F.col(df.columns[-1]).alias("count"),
+        )
+        for report, (df, name, version) in reports.items()
+    ]
+    ranked = rank_by_count(reduce(DataFrame.unionByName, counts), "report", "count", ["id", "version"])
+    return ranked.select("report", F.col("position").cast("long").alias("position"), "id", "version", "count", "running_total")

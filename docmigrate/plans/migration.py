@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -89,22 +90,28 @@ def merge_status_history(
     return out
 
 
-def run_migration(
+class Load(NamedTuple):
+    """What a migration has read and written."""
+
+    tables: dict[str, DataFrame]
+    histories: DataFrame
+    unmatched: DataFrame
+    collections: dict[str, DataFrame]  # the committed versions, read back
+    written: dict[str, Observation]  # documents of each collection, counted while written
+
+
+def load_collections(
     spark: SparkSession,
     source_dir: str,
     target_dir: str,
     known_deleted: DataFrame | None = None,
     claim_dates: DataFrame | None = None,
     fmt: str = "parquet",
-) -> DataFrame:
+) -> Load:
     """Export, merge, and replace every collection under ``target_dir``.
 
     Also publishes ``unmatched_status_histories``, ``status_event_rejects``
-    and the event-log ingest counts as JSON documents, then runs the
-    source-side and target-side reports over the committed collections and
-    publishes every differing metric as ``report_mismatches``. Returns
-    (collection, documents), counted while each committed version (and the
-    mismatch set) was written.
+    and the event-log ingest counts as JSON documents.
     """
     ensure_checkpoint_dir(spark)
     tables = read_sources(spark, source_dir)
@@ -146,12 +153,29 @@ def run_migration(
     # Every collection is staged and committed on its own, so the loads are
     # independent and run side by side; a failed one keeps its old version.
     run_concurrently(spark, loads)
-    # Target-side reports read the committed versions back, so they check
-    # the load itself; every metric that differs from the source side is
-    # published for review.
+    # Read back, so that whatever checks the collections checks the load itself.
     loaded = {name: read_collection(spark, os.path.join(target_dir, name), fmt=fmt) for name in merged}
-    observed["report_mismatches"] = Observation("report-mismatches")
-    mismatches = reconcile_reports(tables, loaded, histories, unmatched).observe(
+    return Load(tables, histories, unmatched, loaded, observed)
+
+
+def run_migration(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str,
+    known_deleted: DataFrame | None = None,
+    claim_dates: DataFrame | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Load every collection, then compare both sides' reports.
+
+    Every metric of the committed collections that differs from the source
+    side is published for review as ``report_mismatches``. Returns
+    (collection, documents), counted while each committed version (and the
+    mismatch set) was written.
+    """
+    load = load_collections(spark, source_dir, target_dir, known_deleted, claim_dates, fmt)
+    observed = {**load.written, "report_mismatches": Observation("report-mismatches")}
+    mismatches = reconcile_reports(load.tables, load.collections, load.histories, load.unmatched).observe(
         observed["report_mismatches"], F.count(F.lit(1)).alias("documents")
     )
     publish_documents(mismatches, os.path.join(target_dir, "report_mismatches"))

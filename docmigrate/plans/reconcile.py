@@ -9,7 +9,7 @@ differ, null-safely.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, MapType, TimestampType
 from docmigrate.functions import payload as P
 from docmigrate.functions.labels import normalize_label
 from docmigrate.functions.times import utc_millis_text
+from docmigrate.operators.bounds import Bound, within
 from docmigrate.operators.joins import bounded_broadcast
 from docmigrate.operators.profile import row_checksum
 from docmigrate.plans import checks as CK
@@ -52,12 +53,20 @@ def long_form(df: DataFrame, report: str, group_cols: list[str]) -> DataFrame:
     )
 
 
-def compare(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Metrics whose source and target values differ (a missing side counts)."""
+def compare(source: DataFrame, target: DataFrame, bounds: Mapping[str, Bound] | None = None) -> DataFrame:
+    """Metrics whose source and target values differ (a missing side counts).
+
+    ``bounds`` says, by metric, how far two figures may lie apart.
+    """
     s = source.withColumnRenamed("value", "source_value")
     t = target.withColumnRenamed("value", "target_value")
     joined = s.join(t, ["report", "group", "metric"], "full_outer")
-    return joined.where(~F.col("source_value").eqNullSafe(F.col("target_value")))
+    same = F.col("source_value").eqNullSafe(F.col("target_value"))
+    for metric, bound in (bounds or {}).items():
+        figures = [F.replace(c, F.lit(",")).try_cast("double") for c in ("source_value", "target_value")]
+        near = within(*figures, F.lit(bound.absolute), F.lit(bound.relative))
+        same = same | ((F.col("metric") == metric) & figures[0].isNotNull() & near)
+    return joined.where(~same)
 
 
 def claims_as_source(claim_docs: DataFrame, status_code: DataFrame) -> DataFrame:
@@ -191,9 +200,12 @@ def reconcile_reports(
     histories: DataFrame | None = None,
     unmatched: DataFrame | None = None,
     reports: Sequence[str] | None = None,
+    bounds: Mapping[str, Bound] | None = None,
 ) -> DataFrame:
     """Every mismatching metric: (report, group, metric, source_value, target_value).
 
+    ``bounds`` names metrics that may differ, and by how much; all others must be equal.
+
     ``reports`` names the reports to compare (all of them by default). The
     ``embedded_records`` report has the child rows of each source table against
     those that the documents hold. Values of ``*_md5`` metrics are row checksums
@@ -285,6 +297,7 @@ def reconcile_reports(
         found.append(compare(
             long_form(built[(report, "source")], report, cols),
             long_form(built[(report, "target")], report, cols),
+            bounds,
         ))
     if reports is None or "embedded_records" in reports:
         found.append(embedded_record_balance(t, c).where("lost <> 0").select(
@@ -316,15 +329,13 @@ def embedded_record_balance(tables: dict[str, DataFrame], collections: dict[str,
         ("application_redact", "redactionHistory", both),
         ("herd", "herd", ["claims"]),
     ]
-    held, rows = [], []
-    for source, member, names in places:
-        one = member in ("redactionHistory", "herd")
-        record = "struct<id: string, version: string>"
-        for name in names:
-            parsed = F.from_json(F.col(member), record if one else f"array<{record}>")
-            records = F.array(parsed) if one else F.array_distinct(parsed)
-            found = collections[name].select(F.explode(records).alias("r")).where("r.id is not null")
-            held.append(found.select(F.lit(source).alias("source"), "r.id", _version(source, F.col("r.version"))))
+    held = []
+    for name in HISTORY_SETS:
+        # All members of a document in one pass, so that each set is built once.
+        records = [_held_records(source, member) for source, member, names in places if name in names]
+        held.append(collections[name].select(F.explode(F.concat(*records)).alias("r")).select("r.*").where("id is not null"))
+    rows = []
+    for source, _, _ in places:
         version = F.col("version") if source == "herd" else F.lit(None)
         rows.append(tables[source].select(F.lit(source).alias("source"), F.col("id").cast("string").alias("id"), _version(source, version)))
     keys = ["source", "id", "version"]
@@ -342,6 +353,18 @@ def embedded_record_balance(tables: dict[str, DataFrame], collections: dict[str,
     )
 
 
+def _held_records(source: str, member: str) -> Column:
+    """The distinct records of ``source`` that a document holds in ``member``, as (source, id, version)."""
+    record = "struct<id: string, version: string>"
+    one = member in ("redactionHistory", "herd")
+    parsed = F.from_json(F.col(member), record if one else f"array<{record}>")
+    records = F.transform(
+        F.array(parsed) if one else F.array_distinct(parsed),
+        lambda r: F.struct(F.lit(source).alias("source"), r["id"].alias("id"), _version(source, r["version"])),
+    )
+    return F.coalesce(records, F.array().cast("array<struct<source: string, id: string, version: string>>"))
+
+
 def _version(source: str, version: Column) -> Column:
     """Herd versions as text; other records have none."""
     return (F.coalesce(version.cast("string"), F.lit("")) if source == "herd" else F.lit("")).alias("version")

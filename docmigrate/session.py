@@ -31,9 +31,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         # A local master runs every executor on this machine, so a local
-        # folder is shared by all of them.
-        root = tempfile.mkdtemp(prefix="docmigrate-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        # folder is shared by all of them. A running session's setting can't
+        # be changed, so the context keeps the folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docmigrate-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"

@@ -1,8 +1,10 @@
 """Running independent actions side by side from the driver."""
 
+from types import SimpleNamespace
+
 import pytest
 
-from docmigrate.session import run_concurrently
+from docmigrate.session import checkpoint_root, run_concurrently
 
 
 def test_results_are_returned_by_name(spark):
@@ -43,3 +45,19 @@ def test_threads_keep_the_callers_job_group(spark):
 
 def test_no_actions_give_no_results(spark):
     assert run_concurrently(spark, {}) == {}
+
+
+def session_without_checkpoint_folder(master):
+    """Stands in for a session that names no folder, whatever the tests' own session names."""
+    folders = []
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1] if folders else None
+    )
+    return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default), sparkContext=context)
+
+
+def test_a_local_session_gets_one_checkpoint_folder_and_a_cluster_none():
+    local = session_without_checkpoint_folder("local[2]")
+    assert checkpoint_root(local) == checkpoint_root(local)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(session_without_checkpoint_folder("spark://host:7077"))
