@@ -19,6 +19,7 @@ from docmigrate.plans import exports as EX
 from docmigrate.plans import links as LK
 from docmigrate.plans import migration as MG
 from docmigrate.plans import reconcile as RC
+from docmigrate.plans import redaction as RD
 from docmigrate.plans import reports as RP
 from docmigrate.plans import status_events as SE
 from docmigrate.session import ensure_checkpoint_dir, run_concurrently, scratch_path
@@ -451,3 +452,15 @@ def migration_acceptance(spark: SparkSession, source_dir: str, target_dir: str |
     """Load every collection and check the written ones against the source, within bounds."""
     load = MG.load_collections(spark, source_dir, target_dir or scratch_path(spark, "migration"))
     return AC.migration_acceptance(load.tables, load.collections, load.unmatched)
+
+
+def unredacted_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records that still hold personal data although the redaction of their application succeeded."""
+    places = {
+        "application": ("reference", "reference"), "claim": ("reference", "applicationReference"),
+        "contact_history": ("id", "applicationReference"), "document_log": ("id", "reference"),
+        "message_log": ("id", "agreementReference"), "message_generate": ("id", "agreementReference"),
+    }
+    records = {name: (read_table(spark, source_dir, name), *columns) for name, columns in places.items()}
+    redact, payment, claim = _t(spark, source_dir, "application_redact", "payment", "claim")
+    return RD.unredacted_records(redact, records, payment, claim)
