@@ -18,10 +18,12 @@ from docmigrate.plans import document_reports as DR
 from docmigrate.plans import exports as EX
 from docmigrate.plans import links as LK
 from docmigrate.plans import migration as MG
+from docmigrate.plans import overflow as OV
 from docmigrate.plans import reconcile as RC
 from docmigrate.plans import redaction as RD
 from docmigrate.plans import reports as RP
 from docmigrate.plans import status_events as SE
+from docmigrate.plans import timeline as TL
 from docmigrate.session import ensure_checkpoint_dir, run_concurrently, scratch_path
 from docmigrate.sources import documents as DOC
 from docmigrate.sources.events import read_status_event_table
@@ -464,3 +466,17 @@ def unredacted_records(spark: SparkSession, source_dir: str) -> DataFrame:
     records = {name: (read_table(spark, source_dir, name), *columns) for name, columns in places.items()}
     redact, payment, claim = _t(spark, source_dir, "application_redact", "payment", "claim")
     return RD.unredacted_records(redact, records, payment, claim)
+
+
+def application_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Everything that happened to each application, in order, from all source tables."""
+    tables = {name: read_table(spark, source_dir, name) for name in [*TL.APPLICATION_RECORDS, "payment"]}
+    return TL.application_timeline(tables, _events(spark, source_dir))
+
+
+def overflow_documents(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, size: int = OV.DEFAULT_SIZE
+) -> DataFrame:
+    """Load documents with at most ``size`` entries in each history; the rest, in overflow documents, is returned."""
+    target = target_dir or scratch_path(spark, "short-documents")
+    return OV.write_with_overflow(MG.read_sources(spark, source_dir), _events(spark, source_dir), target, size)

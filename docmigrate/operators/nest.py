@@ -10,6 +10,7 @@ a concatenation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,17 @@ def prefix_bucket(text: Column, length: int = 2) -> Column:
     return F.substring(text, 1, length)
 
 
+class Children(NamedTuple):
+    """What ``embed_many`` needs to know of a child table."""
+
+    child: DataFrame
+    key: str
+    entry: Column
+    order_by: Sequence[Column]
+    name: str
+    bucket: Column | None = None
+
+
 def embed_many(
     child: DataFrame,
     key: str,
@@ -62,9 +74,12 @@ def embed_many(
     order_by: Sequence[Column],
     name: str,
     bucket: Column | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """(key, name): the child entries of each key as a JSON array text, ordered.
 
+    With ``limit`` only the first so many entries of each key are kept.
+
     ``entry`` is a JSON text column; ``order_by`` lists ordering columns, each
     ascending with nulls last. Rows with a null key are dropped (a null key
     matches no parent).
@@ -84,23 +99,32 @@ def embed_many(
         (bucket if bucket is not None else F.lit(0)).alias("_b"),
         F.struct(*fields, entry.alias("_e")).alias("_item"),
     )
-    parts = items.groupBy(key, "_b").agg(
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list("_item")), lambda x: x["_e"]), ","
-        ).alias("_text")
-    )
+    sorted_entries = F.transform(F.sort_array(F.collect_list("_item")), lambda x: x["_e"])
+    if limit is not None:
+        return _embed_first(items.groupBy(key, "_b").agg(F.slice(sorted_entries, 1, limit).alias("_first")), key, name, limit)
+    parts = items.groupBy(key, "_b").agg(F.array_join(sorted_entries, ",").alias("_text"))
     if bucket is None:
         return parts.select(key, F.concat(F.lit("["), F.col("_text"), F.lit("]")).alias(name))
-    ordered = F.sort_array(
-        F.collect_list(F.struct(F.col("_b").isNull().alias("_bn"), F.col("_b").alias("_bv"), F.col("_text")))
-    )
     return parts.groupBy(key).agg(
         F.concat(
-            F.lit("["), F.array_join(F.transform(ordered, lambda x: x["_text"]), ","), F.lit("]")
+            F.lit("["), F.array_join(_by_bucket("_text"), ","), F.lit("]")
         ).alias(name)
     )
 
 
+def _by_bucket(value: str) -> Column:
+    """The values of a key's buckets as an array, in the order of the buckets, nulls last."""
+    ordered = F.sort_array(
+        F.collect_list(F.struct(F.col("_b").isNull().alias("_bn"), F.col("_b").alias("_bv"), F.col(value)))
+    )
+    return F.transform(ordered, lambda x: x[value])
+
+
+def _embed_first(parts: DataFrame, key: str, name: str, limit: int) -> DataFrame:
+    kept = F.slice(F.flatten(_by_bucket("_first")), 1, limit)
+    return parts.groupBy(key).agg(F.concat(F.lit("["), F.array_join(kept, ","), F.lit("]")).alias(name))
+
+
 def first_per_key(
     child: DataFrame, key: str, order_by: Sequence[Column], value: Column, name: str
 ) -> DataFrame:

@@ -59,9 +59,9 @@ def update_entry(df: DataFrame, created_at: Column | None = None) -> Column:
     )
 
 
-def update_history(history: DataFrame, key: str) -> DataFrame:
-    """(key, updateHistory) ordered by createdAt then id, nulls last."""
-    return N.embed_many(
+def update_history(history: DataFrame, key: str) -> N.Children:
+    """updateHistory, ordered by createdAt then id, nulls last."""
+    return N.Children(
         history, key, update_entry(history), [F.col("createdAt"), F.col("id")], "updateHistory",
         bucket=N.day_bucket(F.col("createdAt")),
     )
@@ -90,9 +90,9 @@ def distinct_claims(claim: DataFrame, status_code: DataFrame) -> DataFrame:
 
 
 def claim_documents(
-    claim: DataFrame, status_code: DataFrame, herd: DataFrame, claim_update_history: DataFrame
+    claim: DataFrame, status_code: DataFrame, herd: DataFrame, claim_update_history: DataFrame, limit: int | None = None
 ) -> DataFrame:
-    """Claims with recoded type, status name, cleaned payload, herd and update history."""
+    """Claims with recoded type, status name, cleaned payload, herd and (the first ``limit`` of) update history."""
     claims = distinct_claims(claim, status_code).withColumn("_v", P.parse(F.col("data")))
     claims = claims.withColumns(
         {
@@ -137,7 +137,7 @@ def claim_documents(
         herd_doc.alias("herd"),
     )
     return N.attach(
-        docs, update_history(claim_update_history, "reference"), "reference", "reference",
+        docs, N.embed_many(*update_history(claim_update_history, "reference"), limit), "reference", "reference",
         "updateHistory", "[]",
     )
 
@@ -145,8 +145,8 @@ def claim_documents(
 # --- applications ---------------------------------------------------------------
 
 
-def contact_history(contacts: DataFrame) -> DataFrame:
-    """(applicationReference, contactHistory) ordered by createdAt then id."""
+def contact_history(contacts: DataFrame) -> N.Children:
+    """contactHistory, ordered by createdAt then id."""
     v = P.parse(F.col("data"))
     entry = N.document_json(
         F.struct(
@@ -157,7 +157,7 @@ def contact_history(contacts: DataFrame) -> DataFrame:
             N.date_object(F.col("createdAt")).alias("createdAt"),
         )
     )
-    return N.embed_many(
+    return N.Children(
         contacts, "applicationReference", entry, [F.col("createdAt"), F.col("id")], "contactHistory",
         bucket=N.day_bucket(F.col("createdAt")),
     )
@@ -199,9 +199,9 @@ def flag_entry() -> Column:
     )
 
 
-def flags(flag: DataFrame) -> DataFrame:
-    """(applicationReference, flags) ordered by flag id; deleted flags included."""
-    return N.embed_many(
+def flags(flag: DataFrame) -> N.Children:
+    """flags, ordered by flag id; deleted flags included."""
+    return N.Children(
         flag, "applicationReference", flag_entry(), [F.col("id")], "flags",
         bucket=N.prefix_bucket(F.col("id")),
     )
@@ -227,16 +227,16 @@ def distinct_applications(application: DataFrame, status_code: DataFrame, app_ty
 
 def _embed_application_children(
     docs: DataFrame,
-    updates: DataFrame,
+    updates: N.Children,
     contact: DataFrame,
     redact: DataFrame,
     flag: DataFrame,
+    limit: int | None,
 ) -> DataFrame:
-    docs = N.attach(docs, updates, "reference", "applicationReference", "updateHistory", "[]")
-    docs = N.attach(docs, contact_history(contact), "reference", "applicationReference",
-                    "contactHistory", "[]")
-    docs = N.attach(docs, first_redaction(redact), "reference", "reference", "redactionHistory", "{}")
-    return N.attach(docs, flags(flag), "reference", "applicationReference", "flags", "[]")
+    for children in (updates, contact_history(contact), flags(flag)):
+        embedded = N.embed_many(*children, limit)
+        docs = N.attach(docs, embedded, "reference", "applicationReference", children.name, "[]")
+    return N.attach(docs, first_redaction(redact), "reference", "reference", "redactionHistory", "{}")
 
 
 APPLICATION_COLUMNS = [
@@ -253,8 +253,9 @@ def new_application_documents(
     contact_history_table: DataFrame,
     application_redact: DataFrame,
     flag: DataFrame,
+    limit: int | None = None,
 ) -> DataFrame:
-    """New-world (EE) applications with their embedded children."""
+    """New-world (EE) applications with their embedded children, the first ``limit`` of each kind if given."""
     apps = distinct_applications(application, status_code, "EE", [])
     docs = apps.select(
         "reference", "createdAt", "updatedAt", "createdBy", "updatedBy",
@@ -264,7 +265,7 @@ def new_application_documents(
     )
     docs = _embed_application_children(
         docs, update_history(application_update_history, "applicationReference"),
-        contact_history_table, application_redact, flag,
+        contact_history_table, application_redact, flag, limit,
     )
     return docs.select(*APPLICATION_COLUMNS)
 
@@ -292,7 +293,7 @@ def old_application_payload(value: Column, claim_date: Column) -> Column:
 
 def old_update_history(
     application_update_history: DataFrame, claim_update_history: DataFrame
-) -> DataFrame:
+) -> N.Children:
     """Application and claim update history of one application, merged.
 
     Both are keyed by applicationReference, duplicates kept, and ordered by
@@ -302,7 +303,7 @@ def old_update_history(
             "eventType", "createdAt", "createdBy"]
     both = application_update_history.select(*cols).unionByName(claim_update_history.select(*cols))
     millis = F.date_trunc("millisecond", F.col("createdAt"))
-    return N.embed_many(
+    return N.Children(
         both, "applicationReference", update_entry(both, N.date_object(millis)),
         [millis, F.col("id")], "updateHistory", bucket=N.day_bucket(millis),
     )
@@ -317,8 +318,12 @@ def old_application_documents(
     application_redact: DataFrame,
     flag: DataFrame,
     claim_dates: DataFrame | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Old-world (VV) applications; ``claim_dates`` (reference, date_of_claim) back-fills."""
+    """Old-world (VV) applications; ``claim_dates`` (reference, date_of_claim) back-fills.
+
+    With ``limit`` only the first so many children of each kind are embedded.
+    """
     apps = application.where(F.col("type") == F.lit("VV"))
     if claim_dates is not None:
         lookup = bounded_broadcast(
@@ -336,7 +341,7 @@ def old_application_documents(
     )
     docs = _embed_application_children(
         docs, old_update_history(application_update_history, claim_update_history),
-        contact_history_table, application_redact, flag,
+        contact_history_table, application_redact, flag, limit,
     )
     return docs.select(*APPLICATION_COLUMNS, "claimed")
 
