@@ -62,9 +62,12 @@ def changed_documents(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def stored_documents(like: DataFrame, target: str) -> DataFrame:
     """(collection, id, document) of the collections stored under ``target``; one that isn't there is empty."""
+    spark = like.sparkSession
+    stored = run_concurrently(spark, {
+        name: partial(read_collection, spark, os.path.join(target, name), schema=STORED) for name in COLLECTIONS
+    })
     return reduce(DataFrame.unionByName, [
-        read_collection(like.sparkSession, os.path.join(target, name), schema=STORED).select(F.lit(name).alias("collection"), "id", "document")
-        for name in COLLECTIONS
+        df.select(F.lit(name).alias("collection"), "id", "document") for name, df in stored.items()
     ])
 
 

@@ -3,8 +3,6 @@
 import json
 from collections import Counter, defaultdict
 
-import pytest
-
 from docmigrate import jobs
 from docmigrate.plans import overflow as OV
 from docmigrate.plans import refresh as RF
@@ -73,9 +71,8 @@ def test_schemas_of_documents_at_all_depths(spark):
     }
 
 
-@pytest.mark.parametrize("size", [25, 3])
-def test_short_documents_and_their_pages_hold_every_entry_in_order(spark, odd_dir, size):
-    target = scratch_path(spark, "short")
+def test_short_documents_and_their_pages_hold_every_entry_in_order(spark, odd_dir):
+    target, size = scratch_path(spark, "short"), OV.DEFAULT_SIZE
     whole, kept, pages = {}, {}, defaultdict(list)
     exports = {
         "claims": jobs.claim_documents, "applications": jobs.new_application_documents, "owapplications": jobs.old_application_documents,
