@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docmigrate.session import ensure_checkpoint_dir
+
 PATH_COUNTS = (
     "collection string, path string, parent string, element boolean, occurrences bigint, nulls bigint, "
     "documents bigint, objects bigint, types array<string>"
@@ -73,6 +75,9 @@ def collection_schemas(documents: DataFrame) -> DataFrame:
         *[F.sum(c).alias(c) for c in ("occurrences", "nulls", "documents", "objects")],
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("types"),
     )
+    # Joined with itself below; the documents are read once.
+    ensure_checkpoint_dir(documents.sparkSession)
+    paths = paths.checkpoint()
     parents = paths.select(F.col("collection").alias("_collection"), F.col("path").alias("_path"), F.col("objects").alias("_objects"))
     same = (F.col("collection") == F.col("_collection")) & F.col("parent").eqNullSafe(F.col("_path"))
     return paths.where("path is not null").join(parents, same).select(
