@@ -355,16 +355,20 @@ def embedded_record_balance(tables: dict[str, DataFrame], collections: dict[str,
 
 def _held_records(source: str, member: str) -> Column:
     """The distinct records of ``source`` that a document holds in ``member``, as (source, id, version)."""
-    record = "struct<id: string, version: string>"
-    one = member in ("redactionHistory", "herd")
-    parsed = F.from_json(F.col(member), record if one else f"array<{record}>")
-    records = F.transform(
-        F.array(parsed) if one else F.array_distinct(parsed),
-        lambda r: F.struct(F.lit(source).alias("source"), r["id"].alias("id"), _version(source, r["version"])),
-    )
+    if member in ("redactionHistory", "herd"):
+        one = F.from_json(F.col(member), "struct<id: string, version: string>")
+        records = F.array(_record(source, one["id"], one["version"]))
+    else:
+        # Distinct as texts: those are hashed, while each struct is compared with all others.
+        ids = F.array_distinct(F.from_json(F.col(member), "array<struct<id: string>>")["id"])
+        records = F.transform(ids, lambda id_: _record(source, id_, F.lit(None)))
     return F.coalesce(records, F.array().cast("array<struct<source: string, id: string, version: string>>"))
 
 
+def _record(source: str, id_: Column, version: Column) -> Column:
+    return F.struct(F.lit(source).alias("source"), id_.alias("id"), _version(source, version))
+
+
 def _version(source: str, version: Column) -> Column:
     """Herd versions as text; other records have none."""
     return (F.coalesce(version.cast("string"), F.lit("")) if source == "herd" else F.lit("")).alias("version")

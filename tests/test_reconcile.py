@@ -1,5 +1,7 @@
 """Reconciliation names the metric that an injected fault changes."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +138,19 @@ def test_lost_log_rows_and_messages_are_named(spark, sf_small):
         one = collections[name].select("legacyData").first().legacyData
         lost = {**collections, name: collections[name].where(F.col("legacyData") != one)}
         assert {"total_rows", "legacy_id_checksum"} <= mismatches(tables, lost, report)
+
+
+def test_a_document_with_very_many_records_is_counted_in_time(spark, sf_small):
+    tables = MG.read_sources(spark, sf_small)
+    collections = MG.export_collections(tables)
+    # Made-up ids, each of them twice; comparing every pair of them would take minutes.
+    ids = F.transform(F.sequence(F.lit(0), F.lit(199_999)), lambda i: F.concat(F.lit('{"id":"f'), (i % 100_000).cast("string"), F.lit('"}')))
+    flags = F.concat(F.lit("["), F.array_join(ids, ","), F.lit("]"))
+    applications = collections["applications"].limit(1).withColumn("flags", flags)
+    flag = spark.range(100_000).select(F.concat(F.lit("f"), F.col("id").cast("string")).alias("id"))
+    nothing = {name: collections[name].limit(0) for name in ("claims", "owapplications")}
+    start = time.monotonic()
+    balance = RC.embedded_record_balance({**tables, "flag": flag}, {**nothing, "applications": applications})
+    row = balance.where("source = 'flag'").first()
+    assert (row.source_rows, row.embedded, row.carried, row.lost) == (100_000, 100_000, 100_000, 0)
+    assert time.monotonic() - start < 120
