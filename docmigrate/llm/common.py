@@ -14,6 +14,8 @@ from docmigrate.session import scratch_path
 # Rows, and bytes of them, that a task turns into Python objects at once.
 ROWS = 1024
 BYTES = 8 << 20
+# Bits by which a task knows a set of ids, at most some 30 MB as a table.
+ID_BITS = 1 << 25
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
@@ -81,6 +83,24 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` that may have one of the ``ids`` (column ``id``), and those that surely have none.
+
+    The ids are known by one bit each of ``ID_BITS``, which every task holds. So
+    most rows that a later join wouldn't match need not be shuffled for it.
+    """
+
+    def bit(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(doc_id).cast("string")), F.lit(ID_BITS))
+
+    words = ids.select(bit("id").alias("__bit")).groupBy(F.expr("__bit div 64").alias("__word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(__bit % 64 as int)))").alias("__bits")
+    )
+    known = docs.withColumn("__bit", bit("doc_id")).join(F.broadcast(words), F.expr("__bit div 64 = __word"), "left")
+    found = F.expr("coalesce(getbit(__bits, cast(__bit % 64 as int)), 0) = 1")
+    return known.where(found).select(docs.columns), known.where(~found).select(docs.columns)
+
+
 def keep_marked(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``rows`` doesn't keep, and one row of those equal in id and text.
 
@@ -89,13 +109,14 @@ def keep_marked(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """
     keys = rows.groupBy(F.col("doc_id").alias("__id"), F.col("digest").alias("__key"), "kept").agg(F.count("*").alias("rows"))
     keys = staged(keys.where("not kept or rows > 1"), "copies")
-    marked = docs.withColumn("__digest", sha256(F.coalesce("text", F.lit(""))))
+    named, others = split_by_id(docs, keys.select(F.col("__id").alias("id")))
+    marked = named.withColumn("__digest", sha256(F.coalesce("text", F.lit(""))))
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__key"))
     left = marked.join(keys, same, "left_anti")
     repeated = keys.where("kept")
     if not repeated.isEmpty():
         left = left.unionByName(marked.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "__digest"]))
-    return left.select(docs.columns)
+    return left.select(docs.columns).unionByName(others)
 
 
 def total_bytes(df: DataFrame) -> int:

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from docmigrate.llm import bpe_merge, simhash, token_records
+from docmigrate.llm.common import split_by_id
 from docmigrate.llm.hamming import close_pairs
 from docmigrate.llm.language_id import fit_language_model, predict_languages
 from docmigrate.llm.mixing import mix_sources, source_targets, take_mix, word_count
@@ -229,3 +230,11 @@ def test_damaged_record():
     record[-8] ^= 1
     with pytest.raises(ValueError):
         next(token_records.frames(bytes(record)))
+
+
+def test_few_rows_are_compared_with_the_copies(spark):
+    docs = spark.createDataFrame([(i, "x") for i in range(2000)] + [(None, "y"), (7, None)], "doc_id int, text string")
+    for ids in ([7, 1999], [7, None], []):
+        named, others = split_by_id(docs, spark.createDataFrame([(i,) for i in ids], "id long"))
+        assert Counter(named.union(others).collect()) == Counter(docs.collect())
+        assert {r.doc_id for r in named.collect()} == set(ids)
