@@ -97,3 +97,17 @@ def test_claim_payload_moves_herd_keys_and_wraps_dates(spark):
 def test_join_text_arrays_drops_null_and_empty(spark):
     df = spark.createDataFrame([([["a", "", None], None, ["b"]],)], "x array<array<string>>")
     assert df.select(P.join_text_arrays(F.col("x"), "|").alias("j")).first().j == "a|b"
+
+
+def test_payloads_are_parsed_once(spark):
+    df = spark.createDataFrame([(None,)], "data string")
+    for edited in (P.parse(F.col("data")), EX.comms_payload(P.parse(F.col("data"))), P.member_text(P.parse(F.col("data")), "a")):
+        plan = df.select(edited.alias("v"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1
+
+
+def test_parse_takes_whole_texts_alone(spark):
+    texts = ['{"a":1}', " [1, 2] ", '{"a":1}]', "1,2", "", "null", '{"a":1} x', '{"a":1,"a":2}', '"x"', "[]"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.v for r in df.orderBy("i").select(P.canonical(F.col("t")).alias("v")).collect()]
+    assert got == ['{"a":1}', "[1,2]", None, None, None, "null", None, '{"a":2}', '"x"', "[]"]
