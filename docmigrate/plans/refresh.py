@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from docmigrate.functions import payload as P
+from docmigrate.plans.exports import EMBEDDED_ARRAYS
 from docmigrate.session import ensure_checkpoint_dir, run_concurrently
 from docmigrate.sources.documents import document_text, read_collection, replace_collection
 
@@ -17,13 +17,9 @@ STORED = StructType([StructField("id", StringType()), StructField("document", St
 
 # What identifies the documents of each collection, and their members with JSON text.
 COLLECTIONS = {
-    "claims": ("reference", ["data", "herd", "updateHistory"]),
-    "applications": (
-        "reference", ["data", "organisation", "updateHistory", "contactHistory", "redactionHistory", "flags"],
-    ),
-    "owapplications": (
-        "reference", ["data", "organisation", "updateHistory", "contactHistory", "redactionHistory", "flags"],
-    ),
+    "claims": ("reference", ["data", "herd"]),
+    "applications": ("reference", ["data", "organisation", "redactionHistory"]),
+    "owapplications": ("reference", ["data", "organisation", "redactionHistory"]),
     "herds": ("concat(id, '/', version)", []),
     "paymentrequests": ("legacyId", ["data", "paymentResponse"]),
     "commsrequests": ("legacyId", ["data"]),
@@ -31,11 +27,14 @@ COLLECTIONS = {
 
 
 def identified_documents(collections: dict[str, DataFrame]) -> DataFrame:
-    """(collection, id, document) of the exported ``collections``, documents as JSON text with sorted members."""
+    """(collection, id, document) of the exported ``collections``, equal documents as the same JSON text.
+
+    Exports write the entries of embedded arrays in one form, so these are not parsed again.
+    """
     parts = []
     for name, (key, json_columns) in COLLECTIONS.items():
         docs = collections[name]
-        text = P.canonical(document_text(docs, json_columns, keep_nulls=True))
+        text = document_text(docs.select(*sorted(docs.columns)), json_columns, True, EMBEDDED_ARRAYS)
         parts.append(docs.select(F.lit(name).alias("collection"), F.expr(key).cast("string").alias("id"), text.alias("document")))
     return reduce(DataFrame.unionByName, parts)
 

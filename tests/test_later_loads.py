@@ -8,7 +8,7 @@ from docmigrate.plans import overflow as OV
 from docmigrate.plans import refresh as RF
 from docmigrate.plans.schemas import collection_schemas
 from docmigrate.session import scratch_path
-from docmigrate.sources.documents import read_collection
+from docmigrate.sources.documents import document_text, read_collection
 
 DOCUMENTS = "collection string, id string, document string"
 
@@ -107,3 +107,20 @@ def test_short_documents_and_their_pages_hold_every_entry_in_order(spark, odd_di
 def test_pages_of_no_entries(spark):
     empty = spark.createDataFrame([], "collection string, reference string, member string, line bigint, time timestamp, id string, element string")
     assert OV.overflow_pages(empty).count() == 0
+
+
+def test_embedded_arrays_are_part_of_a_document_as_they_are(spark):
+    # Made up: an array that is no JSON shows that nothing parses it.
+    docs = spark.sql("""select 'a' reference, '{"z": 1, "b": 2.0}' data, '[as it is]' updateHistory, cast(null as string) flags, timestamp'2024-01-01' createdAt""")
+    ids = {"herds": "id string, version int", "paymentrequests": "legacyId long", "commsrequests": "legacyId long"}
+    others = {n: spark.createDataFrame([], ids.get(n, "reference string")) for n in RF.COLLECTIONS}
+    rows = RF.identified_documents(others | {"claims": docs}).collect()
+    assert [tuple(r) for r in rows] == [("claims", "a", (
+        '{"createdAt":{"$date":"2024-01-01T00:00:00.000Z"},"data":{"b":2,"z":1},"reference":"a",'
+        '"flags":null,"updateHistory":[as it is]}'
+    ))]
+
+
+def test_a_document_of_embedded_arrays_without_other_members(spark):
+    docs = spark.sql("select cast(null as string) reference, '[1]' flags, cast(null as string) updateHistory")
+    assert docs.select(document_text(docs, embedded=["flags", "updateHistory"])).first()[0] == '{"flags":[1]}'
