@@ -158,3 +158,11 @@ def test_payload_profile(spark, sf_small):
         assert (found[kind].null_data, found[kind].non_null_data) == (payloads.count(None), len(payloads) - payloads.count(None))
     empty = jobs.DR.document_payload_profile(*(d.limit(0) for d in docs)).collect()
     assert {tuple(r)[1:4] for r in empty} == {(0, 0, 0)} and len(empty) == 4 and all(r.json_key_statistics == [] for r in empty)
+
+
+def test_the_members_of_a_document_come_from_one_parse(spark):
+    documents = spark.createDataFrame([("claims", '{"reference":"a"}')], "collection string, document string")
+    histories = spark.createDataFrame([("a", "[]")], "reference string, statusHistory string")
+    plan = DF.merge_histories(documents, histories)._jdf.queryExecution().optimizedPlan().toString()
+    # The merged document and its history are parsed together, all else a text at a time.
+    assert max(line.count("parseJson(") for line in plan.splitlines()) <= 2
